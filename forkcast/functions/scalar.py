@@ -67,7 +67,7 @@ def null_tokens(c: str | Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Co
 def is_iso_date_text(c: str | Column) -> Column:
     """True when the text is exactly ``yyyy-MM-dd`` and names a real calendar day."""
     cc = col_of(c)
-    return cc.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(cc, F.lit("yyyy-MM-dd")).isNotNull()
+    return cc.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(cc, "yyyy-MM-dd").isNotNull()
 
 
 def parse_iso_date(c: str | Column, column_name: str) -> Column:
