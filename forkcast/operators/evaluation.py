@@ -53,6 +53,16 @@ def confusion_matrix(predictions: DataFrame, classes: DataFrame, dicts: LabelDic
     )
 
 
+def _report_row(label: str, p: str, r: str, f: str) -> F.Column:
+    return F.struct(
+        F.lit(label).alias("label"),
+        F.col(p).alias("precision"),
+        F.col(r).alias("recall"),
+        F.col(f).alias("f1"),
+        F.col("n").cast("long").alias("support"),
+    )
+
+
 def classification_report(predictions: DataFrame, dicts: LabelDictionaries, target: str = "cuisine_type") -> DataFrame:
     """(label, precision, recall, f1, support) per class, then accuracy, macro and weighted averages.
 
@@ -99,8 +109,8 @@ def classification_report(predictions: DataFrame, dicts: LabelDictionaries, targ
                     F.try_divide(F.col("correct").cast("double"), F.col("n").cast("double")).alias("f1"),
                     F.col("n").cast("long").alias("support"),
                 ),
-                F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n").cast("long")),
-                F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("n").cast("long")),
+                _report_row("macro avg", "mp", "mr", "mf"),
+                _report_row("weighted avg", "wp", "wr", "wf"),
             )
         ).alias("s")
     ).where(F.col("s.support") > 0).select("s.*")

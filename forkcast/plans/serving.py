@@ -202,17 +202,36 @@ def run_area_quick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- recommendations --------------------------------------------------------
 
 
-def recommend_locations(
-    spark: SparkSession, requests: DataFrame, store: MarketStore, ids: tuple[str, ...] = ("request_id",), k: int = 5
+def score_locations(
+    requests: DataFrame,
+    model,
+    dicts: LabelDictionaries,
+    features: DataFrame,
+    scorecard: DataFrame,
+    ids: tuple[str, ...] = ("request_id",),
+    k: int = 5,
 ) -> DataFrame:
-    """Top-k areas for each valid location request, with the area scorecard."""
-    model = store.load_model(spark, "location")
-    dicts = store.dictionaries(spark)
-    features = store.feature_table(spark)
+    """Top-k areas for each valid location request under ``model``, with the area scorecard."""
     inputs = recommend.location_request_features(requests, features, dicts, ids=ids)
     scored = models.class_probabilities(model, inputs, LOCATION, keep=ids)
     top = recommend.explode_top_k(scored, list(ids), k=k)
-    return recommend.attach_area_scorecard(top, dicts, recommend.area_scorecard(features))
+    return recommend.attach_area_scorecard(top, dicts, scorecard)
+
+
+def recommend_locations(
+    spark: SparkSession, requests: DataFrame, store: MarketStore, ids: tuple[str, ...] = ("request_id",), k: int = 5
+) -> DataFrame:
+    """Top-k areas for each valid location request under the stored forest."""
+    features = store.feature_table(spark)
+    return score_locations(
+        requests,
+        store.load_model(spark, "location"),
+        store.dictionaries(spark),
+        features,
+        recommend.area_scorecard(features),
+        ids,
+        k,
+    )
 
 
 def recommend_cuisines(
