@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from forkcast.functions.scalar import parse_iso_date
 from forkcast.operators import recommend
 from forkcast.plans import serving
+from forkcast.session import path_exists
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import FOOD_ORDERS, LOCATION_REQUESTS, REVIEWS
 from forkcast.sources.typed import null_missing_tokens, year_month
@@ -66,6 +67,8 @@ def batch_log_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 
 def latest_rows(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current table: for each key, its row from the latest batch that changed it."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
     logged = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(table_dir)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
