@@ -28,8 +28,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def is_delivered(status: str | Column = "order_status") -> Column:
-    """True only for the exact text ``Delivered``; null status is not delivered."""
-    return F.coalesce(col_of(status) == F.lit(DELIVERED), F.lit(False))
+    """True only for the exact text ``Delivered``; null for a null status, which filters count as false.
+
+    A plain equality, so the filter is pushed down to the Parquet scan.
+    """
+    return col_of(status) == F.lit(DELIVERED)
 
 
 def flag_to_int(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from forkcast.functions.scalar import is_delivered, round_half_even, safe_pct
 from forkcast.operators.quantiles import exact_quantiles
-from forkcast.operators.relational import attach_scalars
+from forkcast.operators.relational import attach_scalars, top_k
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -262,3 +262,18 @@ def approx_quantiles(columns: Sequence[tuple[str, DataFrame, str]], accuracy: in
             )
         )
     return _union(frames)
+
+
+def table_preview(tables: Mapping[str, DataFrame], keys: Mapping[str, str], n: int = 5) -> DataFrame:
+    """(table_name, rank, row_json): the first ``n`` rows of each table in key order.
+
+    Rows are ranked by key, then by their JSON text so that repeated keys
+    still give a stable order; only ``n`` rows per partition reach the final
+    ranking.
+    """
+    frames = []
+    for name, df in tables.items():
+        rows = df.select(F.col(keys[name]).alias("_k"), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        ranked = top_k(rows, n, [F.col("_k").asc_nulls_last(), F.col("row_json").asc()])
+        frames.append(ranked.select(F.lit(name).alias("table_name"), F.col("rank").cast("int"), "row_json"))
+    return _union(frames)

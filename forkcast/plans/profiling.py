@@ -104,3 +104,9 @@ def run_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             ("reviews", t["reviews"], "overall_rating"),
         ]
     )
+
+
+def run_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each source table in key order, as JSON text."""
+    keys = {"restaurants": "restaurant_id", "diners": "customer_id", "food_orders": "order_id", "reviews": "order_id"}
+    return profiling.table_preview(_stored(spark, data_dir), keys)

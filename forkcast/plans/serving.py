@@ -33,6 +33,13 @@ def run_train_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_market_models(spark, data_dir)
 
 
+def run_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of both forests side by side, in percent."""
+    store = training.ensure_models(spark, data_dir)
+    summary = training.model_summary(spark, store)
+    return summary.select("model", (F.col("accuracy") * F.lit(100.0)).alias("accuracy_pct"))
+
+
 def run_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded 80/20 hold-out split of eligible restaurants."""
     store = training.ensure_master_store(spark, data_dir)

@@ -158,3 +158,16 @@ def test_csv_round_trip_keeps_every_text(spark):
     assert '"  Urban Table "' in text and '"Say ""Hi"""' in text and '"Rice, Roti & Oven"' in text
     assert ',"",' in text and "\n6,,2.0\n" in text
     assert all(open(os.path.join(folder, f), encoding="utf-8").readline() == "id,name,x\n" for f in os.listdir(folder) if f.startswith("part-"))
+
+
+def test_preview_is_the_first_rows_by_key(spark, sf0001):
+    from forkcast.plans.profiling import run_table_preview
+    from forkcast.sources.tables import read_stored
+
+    got = run_table_preview(spark, sf0001).where("table_name = 'food_orders'").orderBy("rank").collect()
+    assert [r["rank"] for r in got] == [1, 2, 3, 4, 5]
+    import json
+
+    ids = [json.loads(r["row_json"])["order_id"] for r in got]
+    all_ids = sorted(r["order_id"] for r in read_stored(spark, sf0001, "food_orders").select("order_id").collect())
+    assert ids == all_ids[:5]
