@@ -11,4 +11,4 @@ Every operator is a function from DataFrames to a DataFrame.  Batch jobs in
 fitted models, label dictionaries and the serving feature table in a store.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -58,9 +58,11 @@ class ForestSpec:
     max_depth: int = 30
     max_bins: int = 32
     seed: int = 42
-    # Per-pass memory for split statistics; a larger budget splits more nodes
-    # per pass over the data, which matters for deep trees.
-    max_memory_mb: int = 2048
+    # Split statistics per pass, allocated by every concurrent task.  A fixed
+    # value keeps the fitted forest independent of the machine (node grouping
+    # affects it) and stays safe on small heaps; caching node ids, not a larger
+    # budget, is what speeds up deep trees.
+    max_memory_mb: int = 64
 
 
 # Features tried per split follow floor(sqrt(#features)): 3 of 9 and 2 of 7.

@@ -76,3 +76,13 @@ def write_marker(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     fs.create(hpath, True).close()
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Modification time of a file or folder in milliseconds, or -1 if it is missing."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return -1
+    return int(fs.getFileStatus(hpath).getModificationTime())

@@ -14,7 +14,12 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.operators.encoding import LabelDictionaries
-from forkcast.session import path_exists, write_marker
+from forkcast.session import modification_time, path_exists, write_marker
+
+
+# Forests loaded in this process, by path and the modification time of their
+# metadata, so serving jobs that run one after another load a model once.
+_LOADED: dict[tuple[str, int], RandomForestClassificationModel] = {}
 
 
 class MissingArtifactError(RuntimeError):
@@ -77,7 +82,10 @@ class MarketStore:
         path = self.model_path(name)
         if not path_exists(spark, path):
             raise MissingArtifactError(f"stored {name} model not found at {path}; run the training job first")
-        try:
-            return RandomForestClassificationModel.load(path)
-        except Exception as exc:
-            raise MissingArtifactError(f"stored {name} model at {path} cannot be read: {exc}") from exc
+        key = (path, modification_time(spark, f"{path}/metadata"))
+        if key not in _LOADED:
+            try:
+                _LOADED[key] = RandomForestClassificationModel.load(path)
+            except Exception as exc:
+                raise MissingArtifactError(f"stored {name} model at {path} cannot be read: {exc}") from exc
+        return _LOADED[key]
