@@ -60,17 +60,21 @@ class LabelDictionaries:
     labels: dict[str, tuple[str, ...]]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LabelDictionaries":
-        sizes = table.groupBy("column_name").count().collect()
-        for row in sizes:
-            if row["count"] > MAX_LABELS:
-                raise ValueError(f"column {row['column_name']} has {row['count']} labels, above {MAX_LABELS}")
-        rows = table.select("column_name", "code", "label").collect()
+    def from_table(cls, table: DataFrame, max_labels: int = MAX_LABELS) -> "LabelDictionaries":
+        """Gather a (column_name, code, label) table; fails if a column has more than ``max_labels``.
+
+        One bounded collect: at most ``max_labels`` rows per column plus one
+        more are ever brought to the Spark driver.
+        """
+        n_columns = max(1, len(LABEL_COLUMNS))
+        rows = table.select("column_name", "code", "label").limit(max_labels * n_columns + 1).collect()
         out: dict[str, list[tuple[int, str]]] = {}
         for r in rows:
             out.setdefault(r["column_name"], []).append((r["code"], r["label"]))
         labels = {}
         for name, items in out.items():
+            if len(items) > max_labels or len(rows) > max_labels * n_columns:
+                raise ValueError(f"column {name} has more than {max_labels} labels; it is not a dictionary column")
             items.sort()
             if [c for c, _ in items] != list(range(len(items))):
                 raise ValueError(f"dictionary of {name} has gaps in its codes")

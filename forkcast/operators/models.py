@@ -122,16 +122,31 @@ def assemble(df: DataFrame, spec: ForestSpec, keep: tuple[str, ...] = ("restaura
     return assembler.transform(df.select(*keep, *[F.col(c).cast("double").alias(c) for c in spec.features])).select(*keep, "features")
 
 
-def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int) -> RandomForestClassificationModel:
-    """Fit the forest of ``spec`` on training rows; the label has ``n_classes`` nominal values."""
+# Training rows per partition, and the least number of partitions.
+ROWS_PER_PARTITION = 25_000
+MIN_PARTITIONS = 8
+
+
+def training_partitions(n_rows: int) -> int:
+    """Partitions for ``n_rows`` training rows; depends on the data only, not on the cluster."""
+    return max(MIN_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
+
+
+def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int | None = None) -> RandomForestClassificationModel:
+    """Fit the forest of ``spec`` on training rows; the label has ``n_classes`` nominal values.
+
+    ``n_rows`` (counted if not given) sets the partitioning of the training
+    data, which together with the seed fixes the bootstrap samples.
+    """
     if n_classes < 1:
         raise ValueError(f"the {spec.target} dictionary is empty; nothing to train")
     checkpoint_base(train.sparkSession)
     meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "label"}}
-    # A fixed hash partitioning by restaurant, sorted within partitions, keeps
-    # the per-partition bootstrap samples, and so the fitted forest,
-    # independent of the order in which the training rows were scanned.
-    parts = max(1, train.sparkSession.sparkContext.defaultParallelism)
+    # A hash partitioning by restaurant whose size depends on the row count
+    # only, sorted within partitions, keeps the per-partition bootstrap
+    # samples, and so the fitted forest, independent of scan order and of the
+    # cluster it runs on.
+    parts = training_partitions(train.count() if n_rows is None else n_rows)
     data = (
         assemble(train, spec, keep=("restaurant_id", spec.code_column))
         .repartition(parts, "restaurant_id")

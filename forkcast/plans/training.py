@@ -14,6 +14,8 @@ the stored table, not from the raw orders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +83,12 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
     split = spark.read.parquet(split_path(store))
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    if train.limit(1).count() == 0:
+    n_train = train.count()
+    if n_train == 0:
         raise NoTrainingRowsError("no master row is eligible for training")
-    for spec in (LOCATION, CUISINE):
-        model = fit_forest(train, spec, dicts.size(spec.target))
+
+    def fit_and_score(spec):
+        model = fit_forest(train, spec, dicts.size(spec.target), n_train)
         # Hold-out scores come from the fitted model before it is saved, so a
         # later round-trip check compares the stored model against them.
         scored = class_probabilities(model, test, spec, keep=("restaurant_id", spec.code_column))
@@ -95,6 +99,12 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
             "probabilities",
         ).write.mode("overwrite").parquet(predictions_path(store, spec.name))
         store.save_model(spec.name, model)
+
+    # The two fits are independent Spark jobs; running them side by side keeps
+    # the cluster busy while each one waits on its per-level driver work.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(fit_and_score, spec) for spec in (LOCATION, CUISINE)]:
+            done.result()
     store.mark_complete(spark, "models")
     return model_summary(spark, store)
 

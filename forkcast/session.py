@@ -26,6 +26,12 @@ def build_session(master: str = "local[*]", app_name: str = "forkcast", shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming state (one row per restaurant for the rating stream) lives
+        # in RocksDB on local disk instead of the executor heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

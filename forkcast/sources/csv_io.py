@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkcast.functions.scalar import MISSING_TOKENS
+from forkcast.functions.scalar import null_tokens as null_tokens_of
+
 # Unquoted empty fields read as this marker, which the reader maps to null.
 _NULL_MARKER = "\u0000"
 
@@ -73,3 +76,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_csv_source(
+    spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
+    """Read an exported CSV table (header, doubled quotes) into ``schema``.
+
+    Every column is read as text first, whole-value missing tokens ('NA',
+    'null', '' and the like) become null, and each column is then cast by
+    name to its declared type; a value that does not fit its type fails the
+    read (ANSI casts).  Columns are matched by header name, not position.
+    """
+    text = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _NULL_MARKER)
+        .option("inferSchema", False)
+        .csv(path)
+    )
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return text.select(
+        [null_tokens_of(F.col(f.name), null_tokens).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )

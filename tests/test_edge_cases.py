@@ -171,3 +171,14 @@ def test_preview_is_the_first_rows_by_key(spark, sf0001):
     ids = [json.loads(r["row_json"])["order_id"] for r in got]
     all_ids = sorted(r["order_id"] for r in read_stored(spark, sf0001, "food_orders").select("order_id").collect())
     assert ids == all_ids[:5]
+
+
+def test_csv_source_nulls_tokens_and_casts_by_name(spark, tmp_path):
+    from forkcast.sources.csv_io import read_csv_source
+    from forkcast.sources.tables import DINERS
+
+    # A made-up export: columns out of order, missing-value tokens, doubled quotes.
+    path = tmp_path / "diners.csv"
+    path.write_text('is_premium_user,customer_id,age\nTrue,1,25\nFalse,2,NA\n,3,\nnull,"4",40\n')
+    got = {r["customer_id"]: (r["age"], r["is_premium_user"]) for r in read_csv_source(spark, str(path), DINERS).collect()}
+    assert got == {1: (25, True), 2: (None, False), 3: (None, None), 4: (40, None)}
