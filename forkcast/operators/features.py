@@ -112,18 +112,20 @@ def area_order_value(food_orders: DataFrame, restaurants: DataFrame) -> DataFram
     return area_order_value_from_stats(restaurant_order_stats(food_orders), restaurants)
 
 
-def restaurant_base(restaurants: DataFrame, food_orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Restaurants with avg_rating and total_orders attached, both 0 when missing."""
-    ratings = restaurant_ratings(reviews).select("restaurant_id", "avg_rating")
-    counts = restaurant_order_counts(food_orders)
+def _with_activity(restaurants: DataFrame, ratings: DataFrame, order_stats: DataFrame) -> DataFrame:
     return (
-        restaurants.join(ratings, "restaurant_id", "left")
-        .join(counts, "restaurant_id", "left")
+        restaurants.join(ratings.select("restaurant_id", "avg_rating"), "restaurant_id", "left")
+        .join(order_stats.select("restaurant_id", "total_orders"), "restaurant_id", "left")
         .withColumn("avg_rating", F.coalesce(F.col("avg_rating"), F.lit(0.0)))
         .withColumn("total_orders", F.coalesce(F.col("total_orders"), F.lit(0)).cast("long"))
     )
 
 
+def restaurant_base(restaurants: DataFrame, food_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Restaurants with avg_rating and total_orders attached, both 0 when missing."""
+    return _with_activity(restaurants, restaurant_ratings(reviews), restaurant_order_stats(food_orders))
+
+
 def market_stats(base: DataFrame) -> DataFrame:
     """Per market: restaurant count and scaled demand against supply.
 
@@ -185,13 +187,7 @@ def master_features(
     are fitted on ``restaurants``.
     """
     order_stats = restaurant_order_stats(food_orders)
-    ratings = restaurant_ratings(reviews).select("restaurant_id", "avg_rating")
-    base = (
-        restaurants.join(ratings, "restaurant_id", "left")
-        .join(order_stats.select("restaurant_id", "total_orders"), "restaurant_id", "left")
-        .withColumn("avg_rating", F.coalesce(F.col("avg_rating"), F.lit(0.0)))
-        .withColumn("total_orders", F.coalesce(F.col("total_orders"), F.lit(0)).cast("long"))
-    )
+    base = _with_activity(restaurants, restaurant_ratings(reviews), order_stats)
     markets = market_stats(base)
     areas = area_order_value_from_stats(order_stats, restaurants).select("area", "avg_order_value")
     joined = base.join(markets, MARKET_KEY, "left").join(areas, "area", "left")

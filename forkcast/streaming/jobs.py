@@ -160,16 +160,6 @@ LOCATION_RESULT = T.StructType(
         T.StructField("tier", T.StringType()),
     ]
 )
-REJECTED = T.StructType(
-    [
-        T.StructField("request_kind", T.StringType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
 def recommend_locations_stream(
     spark: SparkSession,
     source: str,
