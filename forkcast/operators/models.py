@@ -58,11 +58,11 @@ class ForestSpec:
     max_depth: int = 30
     max_bins: int = 32
     seed: int = 42
-    # Split statistics per pass, allocated by every concurrent task.  A fixed
-    # value keeps the fitted forest independent of the machine (node grouping
-    # affects it) and stays safe on small heaps; caching node ids, not a larger
-    # budget, is what speeds up deep trees.
-    max_memory_mb: int = 64
+    # Upper bound of the split statistics per pass, in MB.  Every concurrent
+    # task allocates this much, so the value used is also capped by the heap
+    # share of one task slot (see ``split_stats_budget_mb``); caching node ids,
+    # not a larger budget, is what speeds up deep trees.
+    max_memory_mb: int = 256
 
 
 # Features tried per split follow floor(sqrt(#features)): 3 of 9 and 2 of 7.
@@ -122,6 +122,26 @@ def assemble(df: DataFrame, spec: ForestSpec, keep: tuple[str, ...] = ("restaura
     return assembler.transform(df.select(*keep, *[F.col(c).cast("double").alias(c) for c in spec.features])).select(*keep, "features")
 
 
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def split_stats_budget_mb(spark, cap: int) -> int:
+    """Per-task budget for split statistics: a quarter of one task slot's heap, 16..cap MB."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
+        slots = sc.defaultParallelism
+    else:
+        heap = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
+        slots = int(spark.conf.get("spark.executor.cores", "1"))
+    return int(max(16, min(cap, heap // (4 * max(1, slots)))))
+
+
 # Training rows per partition, and the least number of partitions.
 ROWS_PER_PARTITION = 25_000
 MIN_PARTITIONS = 8
@@ -159,7 +179,7 @@ def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int |
         maxBins=spec.max_bins,
         featureSubsetStrategy=spec.features_per_split,
         seed=spec.seed,
-        maxMemoryInMB=spec.max_memory_mb,
+        maxMemoryInMB=split_stats_budget_mb(train.sparkSession, spec.max_memory_mb),
         cacheNodeIds=True,
         checkpointInterval=10,
         labelCol="label",

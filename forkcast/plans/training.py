@@ -14,8 +14,6 @@ the stored table, not from the raw orders.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +98,10 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         ).write.mode("overwrite").parquet(predictions_path(store, spec.name))
         store.save_model(spec.name, model)
 
-    # The two fits are independent Spark jobs; running them side by side keeps
-    # the cluster busy while each one waits on its per-level driver work.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for done in [pool.submit(fit_and_score, spec) for spec in (LOCATION, CUISINE)]:
-            done.result()
+    # One fit at a time: every task of a fit holds its split statistics, and
+    # two fits side by side would double that peak for little gain.
+    for spec in (LOCATION, CUISINE):
+        fit_and_score(spec)
     store.mark_complete(spark, "models")
     return model_summary(spark, store)
 
