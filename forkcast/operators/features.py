@@ -186,8 +186,23 @@ def master_features(
     Pass ``dictionaries`` to encode with stored dictionaries; by default they
     are fitted on ``restaurants``.
     """
-    order_stats = restaurant_order_stats(food_orders)
-    base = _with_activity(restaurants, restaurant_ratings(reviews), order_stats)
+    return master_from_stats(
+        restaurants, restaurant_ratings(reviews), restaurant_order_stats(food_orders), dictionaries
+    )
+
+
+def master_from_stats(
+    restaurants: DataFrame,
+    ratings: DataFrame,
+    order_stats: DataFrame,
+    dictionaries: LabelDictionaries | None = None,
+) -> DataFrame:
+    """Master from the per-restaurant review and delivered-order aggregates.
+
+    The aggregates feed both the restaurant rows and the per-area order
+    values; a job that stores them first reads the order table only once.
+    """
+    base = _with_activity(restaurants, ratings, order_stats)
     markets = market_stats(base)
     areas = area_order_value_from_stats(order_stats, restaurants).select("area", "avg_order_value")
     joined = base.join(markets, MARKET_KEY, "left").join(areas, "area", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.evaluation import accuracy
-from forkcast.operators.features import feature_table, master_features
+from forkcast.operators.features import feature_table, master_from_stats, restaurant_order_stats, restaurant_ratings
 from forkcast.operators.relational import attach_scalars
 from forkcast.operators.models import CUISINE, LOCATION, class_probabilities, fit_forest, train_test_split
 from forkcast.session import work_dir
@@ -46,7 +46,13 @@ def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -
     food_orders = read_table(spark, data_dir, "food_orders")
     reviews = read_table(spark, data_dir, "reviews")
     dicts = LabelDictionaries.fit(restaurants)
-    master_features(restaurants, food_orders, reviews, dicts).write.mode("overwrite").parquet(store.master_path)
+    # The per-restaurant aggregates are stored first: the order and review
+    # tables are then read exactly once, however many parts of master use them.
+    restaurant_order_stats(food_orders).write.mode("overwrite").parquet(f"{store.root}/stage/order_stats")
+    restaurant_ratings(reviews).write.mode("overwrite").parquet(f"{store.root}/stage/ratings")
+    order_stats = spark.read.parquet(f"{store.root}/stage/order_stats")
+    ratings = spark.read.parquet(f"{store.root}/stage/ratings")
+    master_from_stats(restaurants, ratings, order_stats, dicts).write.mode("overwrite").parquet(store.master_path)
     master = spark.read.parquet(store.master_path)
     if master.where(F.col("avg_order_value").isNotNull()).limit(1).count() == 0:
         raise NoDeliveredOrdersError("no delivered order matches a restaurant; order values cannot be computed")
