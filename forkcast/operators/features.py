@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkcast.functions.scalar import flag_to_int, is_delivered, min_max_scaled
 from forkcast.operators.encoding import LabelDictionaries
@@ -53,6 +54,28 @@ MASTER_COLUMNS = [
     "type_encoded",
 ]
 
+_MASTER_TYPES = {
+    "restaurant_id": T.LongType(),
+    "has_online_ordering": T.IntegerType(),
+    "has_table_booking": T.IntegerType(),
+    "is_active": T.IntegerType(),
+    "total_orders": T.LongType(),
+    "competition_density": T.LongType(),
+    "city_encoded": T.IntegerType(),
+    "area_encoded": T.IntegerType(),
+    "cuisine_encoded": T.IntegerType(),
+    "type_encoded": T.IntegerType(),
+}
+_MASTER_TEXT = ("restaurant_name", "city", "area", "cuisine_type", "restaurant_type")
+
+# Declared schema of the master table (doubles unless listed above or text).
+MASTER_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.StringType() if c in _MASTER_TEXT else _MASTER_TYPES.get(c, T.DoubleType()))
+        for c in MASTER_COLUMNS
+    ]
+)
+
 # The serving feature table: master without name, activity flag and the scaled parts.
 FEATURE_TABLE_COLUMNS = [c for c in MASTER_COLUMNS if c not in ("restaurant_name", "is_active", "popularity_norm", "competition_norm")]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkcast.operators.features import MASTER_SCHEMA
 from forkcast.plans import training
 from forkcast.session import work_dir
 from forkcast.sources.csv_io import read_csv, write_csv
@@ -14,7 +15,7 @@ def export_master_csv(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     store = training.ensure_master_store(spark, data_dir)
     master = store.master(spark)
     write_csv(master, out_dir)
-    return read_csv(spark, out_dir, master.schema)
+    return read_csv(spark, out_dir, MASTER_SCHEMA)
 
 
 def run_export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,23 @@ def test_many_classes_fit(spark):
     train = _toy(spark, list(range(120)) * 2)
     model = models.fit_forest(train, models.LOCATION, n_classes=120)
     assert model.numClasses == 120
+
+
+def test_recommendations_equal_a_brute_force_ranking(spark, small, store):
+    from forkcast.operators import recommend
+    from forkcast.sources.tables import read_table
+
+    dicts = store.dictionaries(spark)
+    features = store.feature_table(spark)
+    inputs = recommend.location_request_features(read_table(spark, small, "location_requests"), features, dicts)
+    scored = models.class_probabilities(store.load_model(spark, "location"), inputs, models.LOCATION, keep=("request_id",)).collect()
+    cards = {r["area"]: r for r in recommend.area_scorecard(features).collect()}
+    want = set()
+    for r in scored:
+        order = sorted(range(len(r["probabilities"])), key=lambda c: (-r["probabilities"][c], -c))[:5]
+        for rank, code in enumerate(order, start=1):
+            area = dicts.labels["area"][code]
+            card = cards.get(area)
+            want.add((r["request_id"], rank, area, r["probabilities"][code] * 100.0, card["area_city"] if card else None, card["tier"] if card else None))
+    got = {(r["request_id"], r["rank"], r["area"], r["confidence_pct"], r["area_city"], r["tier"]) for r in serving.run_recommend_locations(spark, small).collect()}
+    assert got == want
