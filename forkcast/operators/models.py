@@ -130,8 +130,9 @@ def _memory_mb(text: str) -> int:
     return int(text)
 
 
-def split_stats_budget_mb(spark, cap: int) -> int:
-    """Per-task budget for split statistics: a quarter of one task slot's heap, 16..cap MB."""
+def split_stats_budget_mb(spark, cap: int, concurrent_fits: int = 1) -> int:
+    """Per-task budget for split statistics: a quarter of one task slot's heap, shared by
+    ``concurrent_fits`` fits, between 16 and ``cap`` MB."""
     sc = spark.sparkContext
     if sc.master.startswith("local"):
         heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
@@ -139,7 +140,7 @@ def split_stats_budget_mb(spark, cap: int) -> int:
     else:
         heap = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
         slots = int(spark.conf.get("spark.executor.cores", "1"))
-    return int(max(16, min(cap, heap // (4 * max(1, slots)))))
+    return int(max(16, min(cap, heap // (4 * max(1, slots) * max(1, concurrent_fits)))))
 
 
 # Training rows per partition, and the least number of partitions.
@@ -152,7 +153,9 @@ def training_partitions(n_rows: int) -> int:
     return max(MIN_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
 
 
-def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int | None = None) -> RandomForestClassificationModel:
+def fit_forest(
+    train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int | None = None, concurrent_fits: int = 1
+) -> RandomForestClassificationModel:
     """Fit the forest of ``spec`` on training rows; the label has ``n_classes`` nominal values.
 
     ``n_rows`` (counted if not given) sets the partitioning of the training
@@ -179,7 +182,7 @@ def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int |
         maxBins=spec.max_bins,
         featureSubsetStrategy=spec.features_per_split,
         seed=spec.seed,
-        maxMemoryInMB=split_stats_budget_mb(train.sparkSession, spec.max_memory_mb),
+        maxMemoryInMB=split_stats_budget_mb(train.sparkSession, spec.max_memory_mb, concurrent_fits),
         cacheNodeIds=True,
         checkpointInterval=10,
         labelCol="label",
@@ -195,19 +198,6 @@ def class_probabilities(model: RandomForestClassificationModel, df: DataFrame, s
     return out.withColumn("predicted_code", most_probable_code(F.col("probabilities")).cast("int"))
 
 
-def holdout_predictions(model: RandomForestClassificationModel, test: DataFrame, spec: ForestSpec, dicts: LabelDictionaries) -> DataFrame:
-    """(restaurant_id, actual_code, actual_<target>, predicted_code, predicted_<target>)."""
-    scored = class_probabilities(model, test, spec, keep=("restaurant_id", spec.code_column))
-    suffix = "area" if spec.target == "area" else "cuisine"
-    return scored.select(
-        "restaurant_id",
-        F.col(spec.code_column).cast("int").alias("actual_code"),
-        dicts.decode(spec.target, F.col(spec.code_column)).alias(f"actual_{suffix}"),
-        "predicted_code",
-        dicts.decode(spec.target, F.col("predicted_code")).alias(f"predicted_{suffix}"),
-    )
-
-
 def probability_rows(scored: DataFrame, code_name: str) -> DataFrame:
     """(restaurant_id, <code_name>, probability): one row per class."""
     return scored.select("restaurant_id", F.posexplode("probabilities").alias(code_name, "probability")).withColumn(

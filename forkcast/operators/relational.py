@@ -25,16 +25,3 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     """
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-def top_k_per_group(
-    df: DataFrame, k: int, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank"
-) -> DataFrame:
-    """The first ``k`` rows of each group under ``order``, numbered per group."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
-    """Long form: one row per input row and column, with the column's name."""
-    return df.unpivot(list(ids), list(columns), name, value)

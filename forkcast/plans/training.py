@@ -14,6 +14,8 @@ the stored table, not from the raw orders.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,14 @@ from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.evaluation import accuracy
 from forkcast.operators.features import feature_table, master_from_stats, restaurant_order_stats, restaurant_ratings
 from forkcast.operators.relational import attach_scalars
-from forkcast.operators.models import CUISINE, LOCATION, class_probabilities, fit_forest, train_test_split
+from forkcast.operators.models import (
+    CUISINE,
+    LOCATION,
+    class_probabilities,
+    fit_forest,
+    split_stats_budget_mb,
+    train_test_split,
+)
 from forkcast.session import work_dir
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
@@ -92,7 +101,7 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         raise NoTrainingRowsError("no master row is eligible for training")
 
     def fit_and_score(spec):
-        model = fit_forest(train, spec, dicts.size(spec.target), n_train)
+        model = fit_forest(train, spec, dicts.size(spec.target), n_train, concurrent_fits=side_by_side)
         # Hold-out scores come from the fitted model before it is saved, so a
         # later round-trip check compares the stored model against them.
         scored = class_probabilities(model, test, spec, keep=("restaurant_id", spec.code_column))
@@ -104,10 +113,14 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         ).write.mode("overwrite").parquet(predictions_path(store, spec.name))
         store.save_model(spec.name, model)
 
-    # One fit at a time: every task of a fit holds its split statistics, and
-    # two fits side by side would double that peak for little gain.
-    for spec in (LOCATION, CUISINE):
-        fit_and_score(spec)
+    # The two fits are independent Spark jobs.  Where the heap allows, they run
+    # side by side, which keeps the cores busy while each waits on its
+    # per-level driver work; they then share the split-statistics budget, so
+    # the memory peak is that of one fit.  On a small heap they run in turn.
+    side_by_side = 2 if split_stats_budget_mb(spark, LOCATION.max_memory_mb, 2) >= 64 else 1
+    with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+        for done in [pool.submit(fit_and_score, spec) for spec in (LOCATION, CUISINE)]:
+            done.result()
     store.mark_complete(spark, "models")
     return model_summary(spark, store)
 

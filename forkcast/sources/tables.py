@@ -125,14 +125,6 @@ class Sources:
     food_orders: DataFrame
     reviews: DataFrame
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "restaurants": self.restaurants,
-            "diners": self.diners,
-            "food_orders": self.food_orders,
-            "reviews": self.reviews,
-        }
-
 
 def load_sources(spark: SparkSession, data_dir: str, *, stored: bool = False) -> Sources:
     """Load the four source tables, declared (default) or as stored."""
