@@ -68,3 +68,29 @@ def test_ratings_upsert_only_changed_restaurants(spark, tmp_path):
         assert got[key][0] == n and got[key][1] == pytest.approx(avg)
     after = spark.read.parquet(f"{out}/table").where("restaurant_id = 1").agg(F.max("batch_id")).first()[0]
     assert before == after
+
+
+def test_request_stream_scores_each_request_once(spark, tmp_path, data_root):
+    import os as _os
+
+    from forkcast.plans import serving, training
+    from forkcast.sources.tables import LOCATION_REQUESTS, read_table
+
+    small = _os.path.join(data_root, "sf0.001")
+    store = training.ensure_models(spark, small)
+    requests = [tuple(r) for r in read_table(spark, small, "location_requests").orderBy("request_id").collect()]
+    # one made-up request with an unknown cuisine label
+    requests.append((99, "Martian", "Cafe", 500.0, "Yes", "No"))
+    src, out = str(tmp_path / "requests"), str(tmp_path / "scored")
+    half = len(requests) // 2
+    _drop_files(spark, [requests[:half]], LOCATION_REQUESTS, src, 0)
+    jobs.recommend_locations_stream(spark, src, store, out, files_per_batch=1)
+    _drop_files(spark, [requests[half:]], LOCATION_REQUESTS, src, 10)
+    got = [tuple(r) for r in jobs.recommend_locations_stream(spark, src, store, out, files_per_batch=1).collect()]
+    assert len(got) == len(set(got))
+    every = spark.read.schema(LOCATION_REQUESTS).parquet(src)
+    want = {tuple(r) for r in serving.recommend_locations(spark, every, store).select(*serving.LOCATION_COLUMNS).collect()}
+    assert set(got) == want
+    assert 99 not in {r[0] for r in got}
+    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert [(r["request_id"], r["field"], r["value"]) for r in rejected] == [(99, "cuisine_type", "Martian")]
