@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,13 +60,26 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
+@cache
+def code_fingerprint() -> str:
+    """Hash of the library's source and SQL files: changes whenever the code does."""
+    root = Path(forkcast.__file__).resolve().parent
+    digest = hashlib.sha1(forkcast.__version__.encode())
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for outputs derived from the tables in ``data_dir``.
 
-    The folder depends on the data folder and the library version, so stored
-    models and feature tables are reused only for the data they came from.
+    The folder depends on the data folder and on the library code, so stored
+    models and feature tables are reused only for the data and the code they
+    came from.
     """
-    tag = hashlib.sha1(f"{forkcast.__version__}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{code_fingerprint()}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
     return "/".join([checkpoint_base(spark), "forkcast", tag, *parts])
 
 
