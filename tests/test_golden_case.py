@@ -140,3 +140,18 @@ def test_area_quick_stats(master):
     r = recommend.area_quick_stats(master).where("area = 'Alpha'").first()
     assert (r["n_restaurants"], r["avg_rating"], r["avg_order_value"], r["total_orders"]) == (4, 2.625, 200.0, 3)
     assert (r["rating_text"], r["value_text"], r["orders_text"]) == ("2.6", "₹200", "3")
+
+
+def test_master_does_not_depend_on_partitioning(spark, sf0001):
+    from forkcast.sources.tables import read_table
+
+    r, o, v = (read_table(spark, sf0001, t) for t in ("restaurants", "food_orders", "reviews"))
+    a = features.master_features(r, o, v)
+    b = features.master_features(r.repartition(5), o.repartition(7, "order_date"), v.repartition(3))
+    rows_a = sorted(tuple(r) for r in a.collect())
+    rows_b = sorted(tuple(r) for r in b.collect())
+    assert len(rows_a) == len(rows_b)
+    for x, y in zip(rows_a, rows_b):
+        # sums may be added in another order, so doubles agree to rounding only
+        assert [v for v in x if not isinstance(v, float)] == [v for v in y if not isinstance(v, float)]
+        assert [v for v in x if isinstance(v, float)] == pytest.approx([v for v in y if isinstance(v, float)], rel=1e-12, abs=1e-12)
