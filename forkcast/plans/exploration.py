@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import export, profiling, reports, serving, training
 from forkcast.session import work_dir
+from forkcast.sources.output import write_table
 
 Step = tuple[str, str, Callable[[SparkSession, str], DataFrame]]
 
@@ -59,7 +60,7 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     done = []
     for section, name, step in STEPS:
         path = f"{out_dir}/{name}"
-        step(spark, data_dir).write.mode("overwrite").parquet(path)
+        write_table(step(spark, data_dir), path)
         done.append((section, name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(done, "section string, step string, n_rows bigint, path string")
 

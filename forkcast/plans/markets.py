@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forkcast.operators import features
 from forkcast.operators.encoding import label_dictionaries
 from forkcast.plans.training import default_store
+from forkcast.sources.output import write_table
 from forkcast.sources.tables import read_table
 
 
@@ -55,5 +56,5 @@ def run_top_gap_markets(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def run_label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four label dictionaries as (column_name, code, label), written where the jobs load them."""
     store = default_store(spark, data_dir)
-    label_dictionaries(read_table(spark, data_dir, "restaurants")).write.mode("overwrite").parquet(store.dictionaries_path)
+    write_table(label_dictionaries(read_table(spark, data_dir, "restaurants")), store.dictionaries_path)
     return spark.read.parquet(store.dictionaries_path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.operators.validation import offending_rows, validation_summary
 from forkcast.session import work_dir
+from forkcast.sources.output import write_table
 from forkcast.sources.tables import load_sources
 
 
@@ -19,7 +20,7 @@ def validate_sources(spark: SparkSession, data_dir: str, quarantine_dir: str) ->
     written = {}
     for name, rows in offending_rows(src.restaurants, src.diners, src.food_orders, src.reviews).items():
         path = f"{quarantine_dir}/{name}"
-        rows.write.mode("overwrite").partitionBy("reason").parquet(path)
+        write_table(rows, path, partition_by=["reason"])
         written[name] = spark.read.schema(rows.schema).parquet(path)
     return validation_summary(written)
 

@@ -15,6 +15,7 @@ from forkcast.operators import evaluation, models, recommend
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.models import CUISINE, LOCATION
 from forkcast.plans import training
+from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def run_model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.where(F.col("is_test"))
     frames = []
     for spec in (LOCATION, CUISINE):
-        loaded = store.load_model(spark, spec.name)
+        loaded = store.load_model(spark, spec.name, fresh=True)
         after = models.class_probabilities(loaded, test, spec, keep=("restaurant_id",)).select(
             "restaurant_id", F.col("predicted_code").alias("_code_after"), F.col("probabilities").alias("_p_after")
         )
@@ -161,9 +162,7 @@ def run_location_request_features(spark: SparkSession, data_dir: str) -> DataFra
     """Location-model inputs for the location requests; rejected requests are written."""
     store, features, dicts = _features(spark, data_dir)
     requests = read_table(spark, data_dir, "location_requests")
-    recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts).write.mode("overwrite").parquet(
-        store.output_path("rejected_location_requests")
-    )
+    write_table(recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), store.output_path("rejected_location_requests"))
     return recommend.location_request_features(requests, features, dicts)
 
 
@@ -171,9 +170,7 @@ def run_cuisine_request_features(spark: SparkSession, data_dir: str) -> DataFram
     """Cuisine-model inputs for the cuisine requests; rejected requests are written."""
     store, features, dicts = _features(spark, data_dir)
     requests = read_table(spark, data_dir, "cuisine_requests")
-    recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts).write.mode("overwrite").parquet(
-        store.output_path("rejected_cuisine_requests")
-    )
+    write_table(recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), store.output_path("rejected_cuisine_requests"))
     return recommend.cuisine_request_features(requests, features, dicts)
 
 
@@ -184,7 +181,7 @@ def run_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "location_requests"), read_table(spark, data_dir, "cuisine_requests"), dicts
     )
     path = store.output_path("rejected_requests")
-    rejected.write.mode("overwrite").parquet(path)
+    write_table(rejected, path)
     return spark.read.parquet(path)
 
 
@@ -269,9 +266,7 @@ def run_recommend_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     store = training.ensure_models(spark, data_dir)
     requests = read_table(spark, data_dir, "location_requests")
     dicts = store.dictionaries(spark)
-    recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts).write.mode("overwrite").parquet(
-        store.output_path("rejected_location_requests")
-    )
+    write_table(recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), store.output_path("rejected_location_requests"))
     return recommend_locations(spark, requests, store).select(*LOCATION_COLUMNS)
 
 
@@ -280,9 +275,7 @@ def run_recommend_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = training.ensure_models(spark, data_dir)
     requests = read_table(spark, data_dir, "cuisine_requests")
     dicts = store.dictionaries(spark)
-    recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts).write.mode("overwrite").parquet(
-        store.output_path("rejected_cuisine_requests")
-    )
+    write_table(recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), store.output_path("rejected_cuisine_requests"))
     dishes = read_table(spark, data_dir, "dish_catalog")
     return recommend_cuisines(spark, requests, store, dishes).select(*CUISINE_COLUMNS)
 

@@ -32,6 +32,7 @@ from forkcast.operators.models import (
     train_test_split,
 )
 from forkcast.session import work_dir
+from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
 
@@ -57,16 +58,16 @@ def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -
     dicts = LabelDictionaries.fit(restaurants)
     # The per-restaurant aggregates are stored first: the order and review
     # tables are then read exactly once, however many parts of master use them.
-    restaurant_order_stats(food_orders).write.mode("overwrite").parquet(f"{store.root}/stage/order_stats")
-    restaurant_ratings(reviews).write.mode("overwrite").parquet(f"{store.root}/stage/ratings")
+    write_table(restaurant_order_stats(food_orders), f"{store.root}/stage/order_stats")
+    write_table(restaurant_ratings(reviews), f"{store.root}/stage/ratings")
     order_stats = spark.read.parquet(f"{store.root}/stage/order_stats")
     ratings = spark.read.parquet(f"{store.root}/stage/ratings")
-    master_from_stats(restaurants, ratings, order_stats, dicts).write.mode("overwrite").parquet(store.master_path)
+    write_table(master_from_stats(restaurants, ratings, order_stats, dicts), store.master_path)
     master = spark.read.parquet(store.master_path)
     if master.where(F.col("avg_order_value").isNotNull()).limit(1).count() == 0:
         raise NoDeliveredOrdersError("no delivered order matches a restaurant; order values cannot be computed")
-    feature_table(master).write.mode("overwrite").parquet(store.feature_table_path)
-    dicts.to_table(spark).write.mode("overwrite").parquet(store.dictionaries_path)
+    write_table(feature_table(master), store.feature_table_path)
+    write_table(dicts.to_table(spark), store.dictionaries_path)
     store.mark_complete(spark, "master")
     return master
 
@@ -92,7 +93,7 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
     store = ensure_master_store(spark, data_dir, store)
     master = store.master(spark)
     dicts = store.dictionaries(spark)
-    train_test_split(master).write.mode("overwrite").parquet(split_path(store))
+    write_table(train_test_split(master), split_path(store))
     split = spark.read.parquet(split_path(store))
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
@@ -105,13 +106,16 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         # Hold-out scores come from the fitted model before it is saved, so a
         # later round-trip check compares the stored model against them.
         scored = class_probabilities(model, test, spec, keep=("restaurant_id", spec.code_column))
-        scored.select(
-            "restaurant_id",
-            F.col(spec.code_column).cast("int").alias("actual_code"),
-            "predicted_code",
-            "probabilities",
-        ).write.mode("overwrite").parquet(predictions_path(store, spec.name))
-        store.save_model(spec.name, model)
+        write_table(
+            scored.select(
+                "restaurant_id",
+                F.col(spec.code_column).cast("int").alias("actual_code"),
+                "predicted_code",
+                "probabilities",
+            ),
+            predictions_path(store, spec.name),
+        )
+        store.save_model(spark, spec.name, model)
 
     # The two fits are independent Spark jobs.  Where the heap allows, they run
     # side by side, which keeps the cores busy while each waits on its

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 from functools import cache
 from pathlib import Path
 
@@ -18,6 +20,11 @@ from pyspark.sql import SparkSession
 import forkcast
 
 
+# Id of this run (process): default work folders and stream attempts carry it,
+# so a run never replaces what another run wrote.  Ids sort by start time.
+RUN_ID = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
 def build_session(master: str = "local[*]", app_name: str = "forkcast", shuffle_partitions: int = 8) -> SparkSession:
     """A session configured for the library's jobs (adaptive execution on, UI off)."""
     return (
@@ -73,14 +80,14 @@ def code_fingerprint() -> str:
 
 
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from the tables in ``data_dir``.
+    """A folder of this run for outputs derived from the tables in ``data_dir``.
 
-    The folder depends on the data folder and on the library code, so stored
-    models and feature tables are reused only for the data and the code they
-    came from.
+    The folder depends on the data folder, the library code and the run, so
+    stored models and feature tables are reused by the jobs of one run, for
+    the data and code they came from, and no run touches another's outputs.
     """
     tag = hashlib.sha1(f"{code_fingerprint()}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
-    return "/".join([checkpoint_base(spark), "forkcast", tag, *parts])
+    return "/".join([checkpoint_base(spark), "forkcast", tag, RUN_ID, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -96,7 +103,8 @@ def write_marker(spark: SparkSession, path: str) -> None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
 
 
 def modification_time(spark: SparkSession, path: str) -> int:

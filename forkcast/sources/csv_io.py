@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from forkcast.functions.scalar import MISSING_TOKENS
 from forkcast.functions.scalar import null_tokens as null_tokens_of
+from forkcast.sources.output import write_table
 
 # Unquoted empty fields read as this marker, which the reader maps to null.
 _NULL_MARKER = "\u0000"
@@ -53,7 +54,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files, each starting with the header line."""
     header = ",".join(_header_name(c) for c in df.columns)
     lines = csv_lines(df).mapInPandas(_header_first(header), "value string")
-    lines.write.mode("overwrite").text(path)
+    write_table(lines, path, fmt="text")
 
 
 def _header_name(name: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.session import modification_time, path_exists, write_marker
+from forkcast.sources.output import save_model
 
 
 # Forests loaded in this process, by path and the modification time of their
@@ -75,15 +76,19 @@ class MarketStore:
         return LabelDictionaries.from_table(self._read(spark, self.dictionaries_path, "label dictionaries"))
 
     # -- models -------------------------------------------------------------
-    def save_model(self, name: str, model: RandomForestClassificationModel) -> None:
-        model.write().overwrite().save(self.model_path(name))
+    def save_model(self, spark: SparkSession, name: str, model: RandomForestClassificationModel) -> None:
+        """Save a forest; later loads in this process reuse the saved object."""
+        path = self.model_path(name)
+        save_model(model, path)
+        _LOADED[(path, modification_time(spark, f"{path}/metadata"))] = model
 
-    def load_model(self, spark: SparkSession, name: str) -> RandomForestClassificationModel:
+    def load_model(self, spark: SparkSession, name: str, fresh: bool = False) -> RandomForestClassificationModel:
+        """Load a stored forest; ``fresh`` always reads it back from storage."""
         path = self.model_path(name)
         if not path_exists(spark, path):
             raise MissingArtifactError(f"stored {name} model not found at {path}; run the training job first")
         key = (path, modification_time(spark, f"{path}/metadata"))
-        if key not in _LOADED:
+        if fresh or key not in _LOADED:
             try:
                 _LOADED[key] = RandomForestClassificationModel.load(path)
             except Exception as exc:

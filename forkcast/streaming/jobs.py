@@ -12,9 +12,11 @@
 Each job records its progress in a checkpoint folder, so a restart after a
 stop resumes from the last committed batch: no file is lost or counted
 twice.  Results are upserted into a log-structured table: every batch writes
-the rows it changed into its own ``batch_id=<n>`` folder (rewritten whole if
-the batch is replayed, so replays are idempotent), and the current table is
-the latest row of each key across batches.
+the rows it changed into its own ``batch_id=<n>/run=<run id>`` folder.  A
+batch replayed after a restart writes the same rows again under the new run,
+and readers keep only the latest run of each batch, so replays count once
+and nothing an earlier run wrote is removed.  The current table is the
+latest row of each key across batches.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql import types as T
 from forkcast.functions.scalar import parse_iso_date
 from forkcast.operators import recommend
 from forkcast.plans import serving
-from forkcast.session import path_exists
+from forkcast.session import RUN_ID, path_exists
+from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import FOOD_ORDERS, LOCATION_REQUESTS, REVIEWS
 from forkcast.sources.typed import null_missing_tokens, year_month
@@ -60,16 +63,29 @@ def batch_log_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: write the batch's changed rows into ``batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        write_table(batch, batch_folder(table_dir, batch_id))
 
     return write
 
 
+def batch_folder(table_dir: str, batch_id: int) -> str:
+    """Folder of one attempt of one batch."""
+    return f"{table_dir}/batch_id={batch_id}/run={RUN_ID}"
+
+
+def batch_rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows written by the batches, each batch taken from its latest run, with ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("run", T.StringType())])
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], full).drop("run")
+    logged = spark.read.schema(full).parquet(table_dir)
+    latest_run = logged.groupBy("batch_id").agg(F.max("run").alias("run"))
+    return logged.join(latest_run, ["batch_id", "run"], "left_semi").drop("run")
+
+
 def latest_rows(spark: SparkSession, table_dir: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current table: for each key, its row from the latest batch that changed it."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    logged = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(table_dir)
+    logged = batch_rows(spark, table_dir, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
@@ -177,20 +193,16 @@ def recommend_locations_stream(
     model = store.load_model(spark, "location")
     dicts = store.dictionaries(spark)
     features = store.feature_table(spark)
-    card_path = f"{out_dir}/area_scorecard"
-    recommend.area_scorecard(features).write.mode("overwrite").parquet(card_path)
+    card_path = f"{out_dir}/area_scorecard/run={RUN_ID}"
+    write_table(recommend.area_scorecard(features), card_path)
     card = spark.read.parquet(card_path)
     results, rejected = f"{out_dir}/results", f"{out_dir}/rejected"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        recommend.rejected_requests(batch, "location", recommend.LOCATION_FIELDS, dicts).write.mode("overwrite").parquet(
-            f"{rejected}/batch_id={batch_id}"
-        )
+        write_table(recommend.rejected_requests(batch, "location", recommend.LOCATION_FIELDS, dicts), batch_folder(rejected, batch_id))
         ranked = serving.score_locations(batch, model, dicts, features, card)
-        ranked.select(*serving.LOCATION_COLUMNS).write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+        write_table(ranked.select(*serving.LOCATION_COLUMNS), batch_folder(results, batch_id))
 
     requests = file_stream(spark, source, LOCATION_REQUESTS, file_glob, files_per_batch)
     _run(requests.writeStream.foreachBatch(score), f"{out_dir}/state", once)
-    return spark.read.schema(T.StructType([*LOCATION_RESULT.fields, T.StructField("batch_id", T.LongType())])).parquet(
-        results
-    ).drop("batch_id")
+    return batch_rows(spark, results, LOCATION_RESULT).drop("batch_id")

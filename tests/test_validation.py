@@ -52,3 +52,33 @@ def test_quarantine_is_written_per_table_and_reason(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "q" / "food_orders")).collect()
     assert {r["reason"] for r in rows} == {"unknown_customer", "unknown_restaurant"}
     assert all(r["order_id"] == 106 and r["total_amount"] == 50.0 for r in rows)
+
+
+def test_master_build_stops_without_delivered_orders(spark, tmp_path):
+    import pytest
+
+    from forkcast.plans.training import NoDeliveredOrdersError, build_master_store
+    from forkcast.sources.store import MarketStore
+    from forkcast.sources.tables import FOOD_ORDERS
+
+    data = str(tmp_path / "data")
+    golden.write_tables(spark, data)
+    cancelled = [r[:5] + ("Cancelled",) + r[6:] for r in golden.ORDER_ROWS]
+    spark.createDataFrame(cancelled, FOOD_ORDERS).coalesce(1).write.mode("overwrite").parquet(f"{data}/food_orders.parquet")
+    with pytest.raises(NoDeliveredOrdersError, match="no delivered order"):
+        build_master_store(spark, data, MarketStore(str(tmp_path / "store")))
+
+
+def test_training_stops_without_eligible_rows(spark, tmp_path):
+    import pytest
+
+    from forkcast.plans.training import NoTrainingRowsError, train_market_models
+    from forkcast.sources.store import MarketStore
+    from forkcast.sources.tables import RESTAURANTS
+
+    data = str(tmp_path / "data")
+    golden.write_tables(spark, data)
+    untyped = [r[:5] + (None,) + r[6:] for r in golden.RESTAURANT_ROWS]
+    spark.createDataFrame(untyped, RESTAURANTS).coalesce(1).write.mode("overwrite").parquet(f"{data}/restaurants.parquet")
+    with pytest.raises(NoTrainingRowsError, match="eligible"):
+        train_market_models(spark, data, MarketStore(str(tmp_path / "store")))
