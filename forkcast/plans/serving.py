@@ -238,6 +238,22 @@ def recommend_locations(
     )
 
 
+def score_cuisines(
+    requests: DataFrame,
+    model,
+    dicts: LabelDictionaries,
+    features: DataFrame,
+    scorecard: DataFrame,
+    ids: tuple[str, ...] = ("request_id", "area"),
+    k: int = 5,
+) -> DataFrame:
+    """Top-k cuisines for each valid cuisine request under ``model``, with the market scorecard."""
+    inputs = recommend.cuisine_request_features(requests, features, dicts, ids=ids)
+    scored = models.class_probabilities(model, inputs, CUISINE, keep=ids)
+    top = recommend.explode_top_k(scored, list(ids), k=k)
+    return recommend.attach_market_scorecard(top, dicts, scorecard, "area")
+
+
 def recommend_cuisines(
     spark: SparkSession,
     requests: DataFrame,
@@ -247,14 +263,10 @@ def recommend_cuisines(
     k: int = 5,
 ) -> DataFrame:
     """Top-k cuisines for each valid cuisine request, with the market scorecard and dishes."""
-    model = store.load_model(spark, "cuisine")
     dicts = store.dictionaries(spark)
     features = store.feature_table(spark)
-    inputs = recommend.cuisine_request_features(requests, features, dicts, ids=ids)
-    scored = models.class_probabilities(model, inputs, CUISINE, keep=ids)
-    top = recommend.explode_top_k(scored, list(ids), k=k)
     card = recommend.market_scorecard(features, dicts, dish_catalog)
-    return recommend.attach_market_scorecard(top, dicts, card, "area")
+    return score_cuisines(requests, store.load_model(spark, "cuisine"), dicts, features, card, ids, k)
 
 
 LOCATION_COLUMNS = ["request_id", "rank", "area", "confidence_pct", "area_city", "avg_rating", "competition", "gap", "tier"]

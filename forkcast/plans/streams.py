@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import training
 from forkcast.session import work_dir
+from forkcast.sources.tables import read_table
 from forkcast.streaming import jobs
 
 
@@ -26,3 +27,11 @@ def run_recommend_locations_stream(spark: SparkSession, data_dir: str) -> DataFr
     store = training.ensure_models(spark, data_dir)
     out = work_dir(spark, data_dir, "streams", "recommend_locations")
     return jobs.recommend_locations_stream(spark, data_dir, store, out, file_glob="location_requests.parquet")
+
+
+def run_recommend_cuisines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the cuisine-request files of ``data_dir`` through the stored cuisine forest."""
+    store = training.ensure_models(spark, data_dir)
+    out = work_dir(spark, data_dir, "streams", "recommend_cuisines")
+    dishes = read_table(spark, data_dir, "dish_catalog")
+    return jobs.recommend_cuisines_stream(spark, data_dir, store, dishes, out, file_glob="cuisine_requests.parquet")

@@ -6,8 +6,9 @@
   dropped for lateness (the state is one row per month, which stays small).
 * ``restaurant_ratings_stream`` keeps each restaurant's review count and
   mean rating current.
-* ``recommend_locations_stream`` scores location requests as they arrive with
-  a model, dictionaries and feature table loaded once.
+* ``recommend_locations_stream`` and ``recommend_cuisines_stream`` score
+  requests as they arrive with a model, dictionaries and feature table loaded
+  once.
 
 Each job records its progress in a checkpoint folder, so a restart after a
 stop resumes from the last committed batch: no file is lost or counted
@@ -33,7 +34,7 @@ from forkcast.plans import serving
 from forkcast.session import RUN_ID, path_exists
 from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
-from forkcast.sources.tables import FOOD_ORDERS, LOCATION_REQUESTS, REVIEWS
+from forkcast.sources.tables import CUISINE_REQUESTS, FOOD_ORDERS, LOCATION_REQUESTS, REVIEWS
 from forkcast.sources.typed import null_missing_tokens, year_month
 
 MONTH_COUNTS = T.StructType([T.StructField("year_month", T.StringType()), T.StructField("n", T.LongType())])
@@ -206,3 +207,50 @@ def recommend_locations_stream(
     requests = file_stream(spark, source, LOCATION_REQUESTS, file_glob, files_per_batch)
     _run(requests.writeStream.foreachBatch(score), f"{out_dir}/state", once)
     return batch_rows(spark, results, LOCATION_RESULT).drop("batch_id")
+
+
+CUISINE_RESULT = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("cuisine_type", T.StringType()),
+        T.StructField("confidence_pct", T.DoubleType()),
+        T.StructField("competition", T.LongType()),
+        T.StructField("gap", T.DoubleType()),
+        T.StructField("tier", T.StringType()),
+        T.StructField("dishes", T.StringType()),
+    ]
+)
+
+
+def recommend_cuisines_stream(
+    spark: SparkSession,
+    source: str,
+    store: MarketStore,
+    dish_catalog: DataFrame,
+    out_dir: str,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+    once: bool = True,
+) -> DataFrame:
+    """Score arriving cuisine requests with the stored forest; returns all ranked rows written.
+
+    The model, dictionaries, feature table and market scorecard are loaded
+    once before the stream starts and shared by every batch.
+    """
+    model = store.load_model(spark, "cuisine")
+    dicts = store.dictionaries(spark)
+    features = store.feature_table(spark)
+    card_path = f"{out_dir}/market_scorecard/run={RUN_ID}"
+    write_table(recommend.market_scorecard(features, dicts, dish_catalog), card_path)
+    card = spark.read.parquet(card_path)
+    results, rejected = f"{out_dir}/results", f"{out_dir}/rejected"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        write_table(recommend.rejected_requests(batch, "cuisine", recommend.CUISINE_FIELDS, dicts), batch_folder(rejected, batch_id))
+        ranked = serving.score_cuisines(batch, model, dicts, features, card)
+        write_table(ranked.select(*serving.CUISINE_COLUMNS), batch_folder(results, batch_id))
+
+    requests = file_stream(spark, source, CUISINE_REQUESTS, file_glob, files_per_batch)
+    _run(requests.writeStream.foreachBatch(score), f"{out_dir}/state", once)
+    return batch_rows(spark, results, CUISINE_RESULT).drop("batch_id")

@@ -94,3 +94,22 @@ def test_request_stream_scores_each_request_once(spark, tmp_path, data_root):
     assert 99 not in {r[0] for r in got}
     rejected = spark.read.parquet(f"{out}/rejected").collect()
     assert [(r["request_id"], r["field"], r["value"]) for r in rejected] == [(99, "cuisine_type", "Martian")]
+
+
+def test_cuisine_request_stream_equals_batch_answers(spark, tmp_path, data_root):
+    import os as _os
+
+    from forkcast.plans import serving, training
+    from forkcast.sources.tables import CUISINE_REQUESTS, read_table
+
+    small = _os.path.join(data_root, "sf0.001")
+    store = training.ensure_models(spark, small)
+    dishes = read_table(spark, small, "dish_catalog")
+    requests = [tuple(r) for r in read_table(spark, small, "cuisine_requests").orderBy("request_id").collect()]
+    src, out = str(tmp_path / "requests"), str(tmp_path / "scored")
+    _drop_files(spark, [requests[:2], requests[2:]], CUISINE_REQUESTS, src, 0)
+    got = [tuple(r) for r in jobs.recommend_cuisines_stream(spark, src, store, dishes, out, files_per_batch=1).collect()]
+    assert len(got) == len(set(got))
+    every = spark.read.schema(CUISINE_REQUESTS).parquet(src)
+    want = {tuple(r) for r in serving.recommend_cuisines(spark, every, store, dishes).select(*serving.CUISINE_COLUMNS).collect()}
+    assert set(got) == want
