@@ -25,7 +25,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.recommend import most_probable_code
 from forkcast.session import checkpoint_base
 
