@@ -15,6 +15,7 @@ from forkcast.operators import evaluation, models, recommend
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.models import CUISINE, LOCATION
 from forkcast.plans import training
+from forkcast.session import work_dir
 from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
@@ -148,6 +149,11 @@ def run_model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- serving without forests ------------------------------------------------
 
 
+def _write_rejected(spark: SparkSession, data_dir: str, rejected: DataFrame, name: str) -> None:
+    """Write rejected requests into this run's output folder, where callers read them."""
+    write_table(rejected, work_dir(spark, data_dir, "outputs", name))
+
+
 def run_areas_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (city, area) pairs among restaurants."""
     return recommend.areas_by_city(read_table(spark, data_dir, "restaurants"))
@@ -162,7 +168,7 @@ def run_location_request_features(spark: SparkSession, data_dir: str) -> DataFra
     """Location-model inputs for the location requests; rejected requests are written."""
     store, features, dicts = _features(spark, data_dir)
     requests = read_table(spark, data_dir, "location_requests")
-    write_table(recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), store.output_path("rejected_location_requests"))
+    _write_rejected(spark, data_dir, recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), "rejected_location_requests")
     return recommend.location_request_features(requests, features, dicts)
 
 
@@ -170,7 +176,7 @@ def run_cuisine_request_features(spark: SparkSession, data_dir: str) -> DataFram
     """Cuisine-model inputs for the cuisine requests; rejected requests are written."""
     store, features, dicts = _features(spark, data_dir)
     requests = read_table(spark, data_dir, "cuisine_requests")
-    write_table(recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), store.output_path("rejected_cuisine_requests"))
+    _write_rejected(spark, data_dir, recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), "rejected_cuisine_requests")
     return recommend.cuisine_request_features(requests, features, dicts)
 
 
@@ -180,7 +186,7 @@ def run_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = recommend.all_rejected_requests(
         read_table(spark, data_dir, "location_requests"), read_table(spark, data_dir, "cuisine_requests"), dicts
     )
-    path = store.output_path("rejected_requests")
+    path = work_dir(spark, data_dir, "outputs", "rejected_requests")
     write_table(rejected, path)
     return spark.read.parquet(path)
 
@@ -278,7 +284,7 @@ def run_recommend_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     store = training.ensure_models(spark, data_dir)
     requests = read_table(spark, data_dir, "location_requests")
     dicts = store.dictionaries(spark)
-    write_table(recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), store.output_path("rejected_location_requests"))
+    _write_rejected(spark, data_dir, recommend.rejected_requests(requests, "location", recommend.LOCATION_FIELDS, dicts), "rejected_location_requests")
     return recommend_locations(spark, requests, store).select(*LOCATION_COLUMNS)
 
 
@@ -287,7 +293,7 @@ def run_recommend_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = training.ensure_models(spark, data_dir)
     requests = read_table(spark, data_dir, "cuisine_requests")
     dicts = store.dictionaries(spark)
-    write_table(recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), store.output_path("rejected_cuisine_requests"))
+    _write_rejected(spark, data_dir, recommend.rejected_requests(requests, "cuisine", recommend.CUISINE_FIELDS, dicts), "rejected_cuisine_requests")
     dishes = read_table(spark, data_dir, "dish_catalog")
     return recommend_cuisines(spark, requests, store, dishes).select(*CUISINE_COLUMNS)
 

@@ -31,7 +31,7 @@ from forkcast.operators.models import (
     split_stats_budget_mb,
     train_test_split,
 )
-from forkcast.session import work_dir
+from forkcast.session import runs_with, work_dir
 from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
@@ -72,9 +72,23 @@ def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -
     return master
 
 
+def complete_store(spark: SparkSession, data_dir: str, part: str) -> MarketStore | None:
+    """A store for ``data_dir`` and this code whose ``part`` is complete: this run's, else the latest run's.
+
+    Stores of other runs are only read, never written.
+    """
+    own = default_store(spark, data_dir)
+    if own.is_complete(spark, part):
+        return own
+    for run_root in runs_with(spark, data_dir, f"store/_{part}_COMPLETE"):
+        return MarketStore(f"{run_root}/store")
+    return None
+
+
 def ensure_master_store(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> MarketStore:
-    """The store for ``data_dir`` with master built (built now if missing)."""
-    store = store or default_store(spark, data_dir)
+    """A store for ``data_dir`` with master built (built now, in this run's store, if none exists)."""
+    if store is None:
+        store = complete_store(spark, data_dir, "master") or default_store(spark, data_dir)
     if not store.is_complete(spark, "master"):
         build_master_store(spark, data_dir, store)
     return store
@@ -89,8 +103,11 @@ def predictions_path(store: MarketStore, name: str) -> str:
 
 
 def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> DataFrame:
-    """Split master, fit both forests, store them with hold-out scores; one summary row per model."""
-    store = ensure_master_store(spark, data_dir, store)
+    """Split master, fit both forests, store them with hold-out scores; one summary row per model.
+
+    Without ``store`` the job trains in this run's store.
+    """
+    store = ensure_master_store(spark, data_dir, store or default_store(spark, data_dir))
     master = store.master(spark)
     dicts = store.dictionaries(spark)
     write_table(train_test_split(master), split_path(store))
@@ -153,7 +170,12 @@ def model_summary(spark: SparkSession, store: MarketStore) -> DataFrame:
 
 
 def ensure_models(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> MarketStore:
-    """The store for ``data_dir`` with both forests trained (trained now if missing)."""
+    """A store for ``data_dir`` with both forests trained (trained now, in this run's store, if none exists)."""
+    if store is None:
+        found = complete_store(spark, data_dir, "models")
+        if found is not None:
+            return found
+        store = default_store(spark, data_dir)
     store = ensure_master_store(spark, data_dir, store)
     if not store.is_complete(spark, "models"):
         train_market_models(spark, data_dir, store)

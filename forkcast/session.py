@@ -79,6 +79,26 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
+def _tag(data_dir: str) -> str:
+    return hashlib.sha1(f"{code_fingerprint()}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+
+
+def runs_with(spark: SparkSession, data_dir: str, relative: str) -> list[str]:
+    """Work folders of any run (latest first) for ``data_dir`` where ``relative`` exists."""
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path("/".join([checkpoint_base(spark), "forkcast", _tag(data_dir), "*", relative]))
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    depth = relative.count("/") + 1
+    roots = []
+    for status in found:
+        path = status.getPath()
+        for _ in range(depth):
+            path = path.getParent()
+        roots.append(path.toString())
+    return sorted(set(roots), reverse=True)
+
+
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder of this run for outputs derived from the tables in ``data_dir``.
 
@@ -86,8 +106,7 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     stored models and feature tables are reused by the jobs of one run, for
     the data and code they came from, and no run touches another's outputs.
     """
-    tag = hashlib.sha1(f"{code_fingerprint()}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
-    return "/".join([checkpoint_base(spark), "forkcast", tag, RUN_ID, *parts])
+    return "/".join([checkpoint_base(spark), "forkcast", _tag(data_dir), RUN_ID, *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -48,9 +48,6 @@ class MarketStore:
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
-    def output_path(self, name: str) -> str:
-        return f"{self.root}/outputs/{name}"
-
     def marker(self, part: str) -> str:
         return f"{self.root}/_{part}_COMPLETE"
 
