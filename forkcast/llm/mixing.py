@@ -150,9 +150,11 @@ def mixing_plan(
     for _ in range(_SWAPS):
         # One document more or less per source, of the size that is nearest to what is still missing.
         plan = stored(plan, "mixing-plan")
-        placed = sizes.join(plan, "key").withColumn("copies", _copies(max_copies))
-        missing = placed.groupBy("key").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-        placed = placed.select("key", "draw", "size", "copies", "target").join(missing, "key")
+        copies = sizes.join(plan, "key").withColumn("copies", _copies(max_copies))
+        taken = copies.groupBy("key").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+        # Written down, so that Spark knows how small it is and leaves the documents where they are.
+        now = stored(plan.join(taken, "key"), "taken")
+        placed = sizes.join(now, "key").withColumn("copies", _copies(max_copies))
         lack = F.col("target") - F.col("taken")
         change = F.when((lack > 0) & (F.col("copies") < max_copies), 1).when((lack < 0) & (F.col("copies") > 0), -1)
         left = F.abs(lack - change * F.col("size"))
