@@ -55,7 +55,7 @@ def statistics(text: str | None) -> list[float]:
 
 
 def _measured(texts: pa.Array) -> np.ndarray:
-    return np.array([statistics(x.as_py()) for x in texts], np.float64).reshape(len(texts), -1)
+    return np.array([statistics(x.as_py()) for x in texts], np.float64).reshape(len(texts), len(statistics(None)))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Trees:
@@ -77,7 +77,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     known = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "text", "label")  # max_rows bounds the broadcast
     sample = known.mapInArrow(measured, "doc_id long, features array<double>, label int").toPandas()
     order = sorted(zip(sample["doc_id"], map(tuple, sample["features"]), sample["label"], strict=True))
-    rows = np.array([x[1] for x in order], np.float64).reshape(len(order), -1)
+    rows = np.array([x[1] for x in order], np.float64).reshape(len(order), len(statistics(None)))
     return fit_trees(rows, np.array([x[2] for x in order], np.float64))
 
 
