@@ -57,11 +57,12 @@ class ForestSpec:
     max_depth: int = 30
     max_bins: int = 32
     seed: int = 42
-    # Upper bound of the split statistics per pass, in MB.  Every concurrent
-    # task allocates this much, so the value used is also capped by the heap
-    # share of one task slot (see ``split_stats_budget_mb``); caching node ids,
-    # not a larger budget, is what speeds up deep trees.
-    max_memory_mb: int = 256
+    # Split statistics per pass, in MB.  It decides which nodes are split together
+    # and so which features each node tries: one value on every machine gives one
+    # forest.  Caching node ids, not a larger budget, is what speeds up deep trees.
+    max_memory_mb: int = 32
+    # Training rows used at most, about; bounds the trees, which grow with the rows.
+    max_rows: int = 200_000
 
 
 # Features tried per split follow floor(sqrt(#features)): 3 of 9 and 2 of 7.
@@ -121,27 +122,6 @@ def assemble(df: DataFrame, spec: ForestSpec, keep: tuple[str, ...] = ("restaura
     return assembler.transform(df.select(*keep, *[F.col(c).cast("double").alias(c) for c in spec.features])).select(*keep, "features")
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
-def split_stats_budget_mb(spark, cap: int, concurrent_fits: int = 1) -> int:
-    """Per-task budget for split statistics: a quarter of one task slot's heap, shared by
-    ``concurrent_fits`` fits, between 16 and ``cap`` MB."""
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-        slots = sc.defaultParallelism
-    else:
-        heap = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
-        slots = int(spark.conf.get("spark.executor.cores", "1"))
-    return int(max(16, min(cap, heap // (4 * max(1, slots) * max(1, concurrent_fits)))))
-
-
 # Training rows per partition, and the least number of partitions.
 ROWS_PER_PARTITION = 25_000
 MIN_PARTITIONS = 8
@@ -152,13 +132,19 @@ def training_partitions(n_rows: int) -> int:
     return max(MIN_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
 
 
-def fit_forest(
-    train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int | None = None, concurrent_fits: int = 1
-) -> RandomForestClassificationModel:
+def training_sample(train: DataFrame, spec: ForestSpec, n_rows: int) -> DataFrame:
+    """``train``, or about ``spec.max_rows`` of its rows drawn by a hash of restaurant and seed."""
+    if n_rows <= spec.max_rows:
+        return train
+    draw = F.pmod(F.xxhash64("restaurant_id", F.lit(spec.seed)), F.lit(1 << 30))
+    return train.where(draw < int((1 << 30) * spec.max_rows / n_rows))
+
+
+def fit_forest(train: DataFrame, spec: ForestSpec, n_classes: int, n_rows: int | None = None) -> RandomForestClassificationModel:
     """Fit the forest of ``spec`` on training rows; the label has ``n_classes`` nominal values.
 
-    ``n_rows`` (counted if not given) sets the partitioning of the training
-    data, which together with the seed fixes the bootstrap samples.
+    ``n_rows`` (counted if not given) sets the sample and the partitioning of the
+    training data, which together with the seed fix the bootstrap samples.
     """
     if n_classes < 1:
         raise ValueError(f"the {spec.target} dictionary is empty; nothing to train")
@@ -168,7 +154,9 @@ def fit_forest(
     # only, sorted within partitions, keeps the per-partition bootstrap
     # samples, and so the fitted forest, independent of scan order and of the
     # cluster it runs on.
-    parts = training_partitions(train.count() if n_rows is None else n_rows)
+    n_rows = train.count() if n_rows is None else n_rows
+    train = training_sample(train, spec, n_rows)
+    parts = training_partitions(min(n_rows, spec.max_rows))
     data = (
         assemble(train, spec, keep=("restaurant_id", spec.code_column))
         .repartition(parts, "restaurant_id")
@@ -181,7 +169,7 @@ def fit_forest(
         maxBins=spec.max_bins,
         featureSubsetStrategy=spec.features_per_split,
         seed=spec.seed,
-        maxMemoryInMB=split_stats_budget_mb(train.sparkSession, spec.max_memory_mb, concurrent_fits),
+        maxMemoryInMB=spec.max_memory_mb,
         cacheNodeIds=True,
         checkpointInterval=10,
         labelCol="label",

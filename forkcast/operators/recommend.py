@@ -65,6 +65,17 @@ def _with_context(requests: DataFrame, features: DataFrame, request_key: str, fe
     )
 
 
+def with_full_context(inputs: DataFrame, features: DataFrame) -> DataFrame:
+    """``inputs`` with whole-table means where a segment has no market context of its own.
+
+    The restaurants of an area may all lack a cuisine, for instance; its requests are
+    still answered.
+    """
+    means = features.agg(*[F.avg(c).alias(f"_mean_{c}") for c in CONTEXT_FEATURES])
+    filled = {c: F.coalesce(c, f"_mean_{c}", F.lit(0.0)) for c in CONTEXT_FEATURES}
+    return attach_scalars(inputs, means).withColumns(filled).select(*inputs.columns)
+
+
 def location_request_features(
     requests: DataFrame, features: DataFrame, dicts: LabelDictionaries, ids: Sequence[str] = ("request_id",)
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from forkcast.operators import evaluation, models, recommend
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.models import CUISINE, LOCATION
 from forkcast.plans import training
-from forkcast.session import work_dir
-from forkcast.sources.output import write_table
+from forkcast.session import shared_dir
+from forkcast.sources.output import publish
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
 
@@ -149,9 +149,14 @@ def run_model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- serving without forests ------------------------------------------------
 
 
+def rejected_requests_dir(spark: SparkSession, data_dir: str, name: str = "rejected_requests") -> str:
+    """The lasting folder of rejected requests; ``sources.output.latest_published`` reads the latest ones."""
+    return shared_dir(spark, data_dir, "outputs", name)
+
+
 def _write_rejected(spark: SparkSession, data_dir: str, rejected: DataFrame, name: str) -> None:
-    """Write rejected requests into this run's output folder, where callers read them."""
-    write_table(rejected, work_dir(spark, data_dir, "outputs", name))
+    """Publish rejected requests where other processes find them (see :func:`rejected_requests_dir`)."""
+    publish(rejected, rejected_requests_dir(spark, data_dir, name))
 
 
 def run_areas_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +191,7 @@ def run_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = recommend.all_rejected_requests(
         read_table(spark, data_dir, "location_requests"), read_table(spark, data_dir, "cuisine_requests"), dicts
     )
-    path = work_dir(spark, data_dir, "outputs", "rejected_requests")
-    write_table(rejected, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish(rejected, rejected_requests_dir(spark, data_dir)))
 
 
 def run_area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,7 @@ def score_locations(
 ) -> DataFrame:
     """Top-k areas for each valid location request under ``model``, with the area scorecard."""
     inputs = recommend.location_request_features(requests, features, dicts, ids=ids)
-    scored = models.class_probabilities(model, inputs, LOCATION, keep=ids)
+    scored = models.class_probabilities(model, recommend.with_full_context(inputs, features), LOCATION, keep=ids)
     top = recommend.explode_top_k(scored, list(ids), k=k)
     return recommend.attach_area_scorecard(top, dicts, scorecard)
 
@@ -255,7 +258,7 @@ def score_cuisines(
 ) -> DataFrame:
     """Top-k cuisines for each valid cuisine request under ``model``, with the market scorecard."""
     inputs = recommend.cuisine_request_features(requests, features, dicts, ids=ids)
-    scored = models.class_probabilities(model, inputs, CUISINE, keep=ids)
+    scored = models.class_probabilities(model, recommend.with_full_context(inputs, features), CUISINE, keep=ids)
     top = recommend.explode_top_k(scored, list(ids), k=k)
     return recommend.attach_market_scorecard(top, dicts, scorecard, "area")
 

@@ -28,13 +28,12 @@ from forkcast.operators.models import (
     LOCATION,
     class_probabilities,
     fit_forest,
-    split_stats_budget_mb,
     train_test_split,
 )
-from forkcast.session import runs_with, work_dir
+from forkcast.session import files_version, folders_with, new_id, work_dir
 from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
-from forkcast.sources.tables import read_table
+from forkcast.sources.tables import read_table, table_path
 
 
 class NoDeliveredOrdersError(RuntimeError):
@@ -45,9 +44,22 @@ class NoTrainingRowsError(RuntimeError):
     """No master row has every field the forests need."""
 
 
+# The tables that the store's parts are computed from.
+STORE_SOURCES = ("restaurants", "food_orders", "reviews")
+
+
+def _versioned(spark: SparkSession, data_dir: str) -> str:
+    """Folder name of the stores made from the tables as they are now."""
+    return "store-" + files_version(spark, [table_path(data_dir, name) for name in STORE_SOURCES])
+
+
 def default_store(spark: SparkSession, data_dir: str) -> MarketStore:
-    """The store for the tables in ``data_dir`` under the session's shared folder."""
-    return MarketStore(work_dir(spark, data_dir, "store"))
+    """A new, empty store for the tables in ``data_dir`` under the session's shared folder.
+
+    Every build gets a folder of its own, so a build that breaks off leaves earlier
+    stores as they were.
+    """
+    return MarketStore(work_dir(spark, data_dir, _versioned(spark, data_dir), new_id()))
 
 
 def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -> DataFrame:
@@ -62,10 +74,10 @@ def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -
     write_table(restaurant_ratings(reviews), f"{store.root}/stage/ratings")
     order_stats = spark.read.parquet(f"{store.root}/stage/order_stats")
     ratings = spark.read.parquet(f"{store.root}/stage/ratings")
+    if order_stats.join(restaurants, "restaurant_id", "left_semi").isEmpty():
+        raise NoDeliveredOrdersError("no delivered order matches a restaurant; order values cannot be computed")
     write_table(master_from_stats(restaurants, ratings, order_stats, dicts), store.master_path)
     master = spark.read.parquet(store.master_path)
-    if master.where(F.col("avg_order_value").isNotNull()).limit(1).count() == 0:
-        raise NoDeliveredOrdersError("no delivered order matches a restaurant; order values cannot be computed")
     write_table(feature_table(master), store.feature_table_path)
     write_table(dicts.to_table(spark), store.dictionaries_path)
     store.mark_complete(spark, "master")
@@ -73,20 +85,13 @@ def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -
 
 
 def complete_store(spark: SparkSession, data_dir: str, part: str) -> MarketStore | None:
-    """A store for ``data_dir`` and this code whose ``part`` is complete: this run's, else the latest run's.
-
-    Stores of other runs are only read, never written.
-    """
-    own = default_store(spark, data_dir)
-    if own.is_complete(spark, part):
-        return own
-    for run_root in runs_with(spark, data_dir, f"store/_{part}_COMPLETE"):
-        return MarketStore(f"{run_root}/store")
-    return None
+    """The latest store of any run whose ``part`` is complete and came from this code and the tables as they are now."""
+    found = folders_with(spark, data_dir, f"{_versioned(spark, data_dir)}/*/_{part}_COMPLETE")
+    return MarketStore(found[0]) if found else None
 
 
 def ensure_master_store(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> MarketStore:
-    """A store for ``data_dir`` with master built (built now, in this run's store, if none exists)."""
+    """A store for ``data_dir`` with master built (built now, in a new store, if none exists)."""
     if store is None:
         store = complete_store(spark, data_dir, "master") or default_store(spark, data_dir)
     if not store.is_complete(spark, "master"):
@@ -102,10 +107,11 @@ def predictions_path(store: MarketStore, name: str) -> str:
     return f"{store.root}/predictions/{name}"
 
 
-def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> DataFrame:
+def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore | None = None, fits_at_once: int = 2) -> DataFrame:
     """Split master, fit both forests, store them with hold-out scores; one summary row per model.
 
-    Without ``store`` the job trains in this run's store.
+    Without ``store`` the job builds a new one.  ``fits_at_once`` (1 or 2) changes the time
+    and memory it takes, not the forests.
     """
     store = ensure_master_store(spark, data_dir, store or default_store(spark, data_dir))
     master = store.master(spark)
@@ -119,7 +125,7 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         raise NoTrainingRowsError("no master row is eligible for training")
 
     def fit_and_score(spec):
-        model = fit_forest(train, spec, dicts.size(spec.target), n_train, concurrent_fits=side_by_side)
+        model = fit_forest(train, spec, dicts.size(spec.target), n_train)
         # Hold-out scores come from the fitted model before it is saved, so a
         # later round-trip check compares the stored model against them.
         scored = class_probabilities(model, test, spec, keep=("restaurant_id", spec.code_column))
@@ -134,12 +140,9 @@ def train_market_models(spark: SparkSession, data_dir: str, store: MarketStore |
         )
         store.save_model(spark, spec.name, model)
 
-    # The two fits are independent Spark jobs.  Where the heap allows, they run
-    # side by side, which keeps the cores busy while each waits on its
-    # per-level driver work; they then share the split-statistics budget, so
-    # the memory peak is that of one fit.  On a small heap they run in turn.
-    side_by_side = 2 if split_stats_budget_mb(spark, LOCATION.max_memory_mb, 2) >= 64 else 1
-    with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+    # The two fits are independent Spark jobs; side by side they keep the cores
+    # busy while each waits on its per-level driver work.
+    with ThreadPoolExecutor(max_workers=fits_at_once) as pool:
         for done in [pool.submit(fit_and_score, spec) for spec in (LOCATION, CUISINE)]:
             done.result()
     store.mark_complete(spark, "models")
@@ -170,7 +173,7 @@ def model_summary(spark: SparkSession, store: MarketStore) -> DataFrame:
 
 
 def ensure_models(spark: SparkSession, data_dir: str, store: MarketStore | None = None) -> MarketStore:
-    """A store for ``data_dir`` with both forests trained (trained now, in this run's store, if none exists)."""
+    """A store for ``data_dir`` with both forests trained (trained now, in a new store, if none exists)."""
     if store is None:
         found = complete_store(spark, data_dir, "models")
         if found is not None:

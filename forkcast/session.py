@@ -12,17 +12,24 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 import forkcast
 
 
+def new_id() -> str:
+    """A name that nothing else has and that sorts by the time it was made."""
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
 # Id of this run (process): default work folders and stream attempts carry it,
-# so a run never replaces what another run wrote.  Ids sort by start time.
-RUN_ID = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+# so a run never replaces what another run wrote.
+RUN_ID = new_id()
 
 
 def build_session(master: str = "local[*]", app_name: str = "forkcast", shuffle_partitions: int = 8) -> SparkSession:
@@ -83,20 +90,34 @@ def _tag(data_dir: str) -> str:
     return hashlib.sha1(f"{code_fingerprint()}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
 
 
-def runs_with(spark: SparkSession, data_dir: str, relative: str) -> list[str]:
-    """Work folders of any run (latest first) for ``data_dir`` where ``relative`` exists."""
-    jvm = spark._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path("/".join([checkpoint_base(spark), "forkcast", _tag(data_dir), "*", relative]))
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    depth = relative.count("/") + 1
-    roots = []
-    for status in found:
-        path = status.getPath()
-        for _ in range(depth):
-            path = path.getParent()
-        roots.append(path.toString())
-    return sorted(set(roots), reverse=True)
+def folders_with(spark: SparkSession, data_dir: str, relative: str) -> list[str]:
+    """Folders of any run for ``data_dir`` that hold a file matching ``relative``, latest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([checkpoint_base(spark), "forkcast", _tag(data_dir), "*", relative]))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = {status.getPath().getParent().toString() for status in found}
+    return sorted(folders, key=lambda folder: folder.rpartition("/")[2], reverse=True)
+
+
+def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short hash of the names, sizes and modification times of all files under ``paths``.
+
+    The files are listed by Spark and summed up on the cluster, without reading them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    seen = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return hashlib.sha1(str(files.agg(F.count("*"), F.sum(seen)).first()).encode()).hexdigest()[:16]
+
+
+def shared_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for ``data_dir`` that every run finds again: stream progress and published outputs."""
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([checkpoint_base(spark), "forkcast-shared", name, *parts])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whichever file system holds it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())
 
 
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from forkcast.session import new_id, path_exists
 
 _MADE: set[str] = set()
 
@@ -20,6 +22,14 @@ def _key(path: str) -> str:
     return path.rstrip("/")
 
 
+def _claimed(spark: SparkSession, path: str) -> str:
+    """The key of ``path``, noted as made here if nothing is there yet: a failed write can then be repeated."""
+    key = _key(path)
+    if key not in _MADE and not path_exists(spark, key):
+        _MADE.add(key)
+    return key
+
+
 def made_here(path: str) -> bool:
     """Whether this process wrote ``path``."""
     return _key(path) in _MADE
@@ -27,19 +37,34 @@ def made_here(path: str) -> bool:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``; replaces only a folder this process made."""
-    key = _key(path)
+    key = _claimed(df.sparkSession, path)
     writer = df.write.mode("overwrite" if key in _MADE else "errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(key)
-    _MADE.add(key)
+    # A record limit would cut files that are each meant to be whole, such as CSV with a header.
+    writer.option("maxRecordsPerFile", 0).save(key)
+
+
+def publish(df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a new folder under ``folder`` for other processes to find; returns its path."""
+    path = f"{folder}/run={new_id()}"
+    write_table(df, path)
+    return path
+
+
+def latest_published(spark: SparkSession, folder: str) -> DataFrame:
+    """What was last published under ``folder``; a write that broke off doesn't count."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    if not found:
+        raise FileNotFoundError(f"nothing has been published under {folder}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
 
 
 def save_model(model, path: str) -> None:
     """Save a ``pyspark.ml`` model to ``path``; replaces only a folder this process made."""
-    key = _key(path)
+    key = _claimed(SparkSession.active(), path)
     writer = model.write()
     if key in _MADE:
         writer = writer.overwrite()
     writer.save(key)
-    _MADE.add(key)
