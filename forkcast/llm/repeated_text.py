@@ -1,9 +1,9 @@
 """Cut long passages that occur more than once, found in the order of all suffixes.
 
 Texts that hold a common passage share an anchor within it (:mod:`.anchors`), so only
-the surroundings of repeated anchors are looked at.  Their suffixes are sorted over the
-cluster (:mod:`.suffix_order`); equal passages start neighbouring suffixes, whose first
-bytes are then compared.
+the surroundings of repeated anchors are looked at, and of equal surroundings one stands
+for all.  Their suffixes are sorted over the cluster (:mod:`.suffix_order`); equal passages
+start neighbouring suffixes, whose first bytes are then compared.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from forkcast.llm.anchors import anchors, gram_hashes
 from forkcast.llm.storage import read_corpus, stored
@@ -24,38 +25,56 @@ LENGTH = 200
 _PART = 1 << 20
 
 
-def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs covered by stretches of ``length`` from sorted ``starts``."""
-    new = np.flatnonzero(np.concatenate([[True], starts[1:] > starts[:-1] + length])) if len(starts) else np.zeros(0, np.int64)
-    last = np.concatenate([new[1:], [len(starts)]]) - 1 if len(starts) else new
-    return starts[new], starts[last] + length
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal runs covered by stretches, which may touch and overlap."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1]])[: len(starts)])
+    return starts[new], ends[np.concatenate([new[1:], [len(starts)]])[: len(new)] - 1]
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
-    """(key, start, data, copies): the parts of each different text that may hold a repeated string."""
+def _meetings(texts: DataFrame, length: int) -> DataFrame:
+    """(key, place, copied, open) of the anchors that lie elsewhere too.
+
+    All strings that hold an anchor lie in its surroundings.  ``copied``: these occur again
+    as a whole.  ``open``: the anchor also has other surroundings, which may share a part
+    with these; of equal ones a single one is open.
+    """
     gram = length // 2
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(*batch.columns, strict=True):
-                places, hashes = anchors(text.as_py(), length, gram)
-                yield pa.record_batch([pa.array([key.as_py()] * len(places), pa.string()), pa.array(places, pa.int64()), pa.array(hashes.view(np.int64))], ["key", "place", "hash"])
-
-    found = stored(texts.mapInArrow(anchored, "key string, place long, hash long"), "anchors")
-    again = found.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    by_text = found.join(again, "hash", "left_semi").groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places"))
+                data = text.as_py()
+                places, hashes = anchors(data, length, gram)
+                around = np.array([xxh64_intdigest(data[max(0, p - length + gram) : p + length]) for p in places.tolist()], np.uint64)
+                columns = [pa.array([key.as_py()] * len(places), pa.string()), pa.array(places, pa.int64()), pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64))]
+                yield pa.record_batch(columns, ["key", "place", "hash", "around"])
+
+    # Copies of a text share all anchors; what counts is whether one also lies elsewhere.
+    spots = stored(texts.mapInArrow(anchored, "key string, place long, hash long, around long"), "anchors").withColumn("spot", F.xxhash64("key", "place"))
+    ends = [F.min("spot").alias("first"), F.max("spot").alias("last")]
+    again = spots.groupBy("hash").agg(*ends, (F.min("around") < F.max("around")).alias("differ")).filter("first < last")
+    met = stored(spots.join(again.select("hash", "differ"), "hash"), "repeated-anchors")
+    alike = stored(met.groupBy("hash", "around").agg(*ends), "surroundings")
+    copied, is_open = F.col("first") < F.col("last"), F.col("differ") & (F.col("spot") == F.col("first"))
+    return stored(met.join(alike, ["hash", "around"]).select("key", "place", copied.alias("copied"), is_open.alias("open")).distinct(), "meetings")
+
+
+def _pieces(texts: DataFrame, meetings: DataFrame, length: int) -> DataFrame:
+    """(key, start, data): the parts of each different text that may share a string with other surroundings."""
+    before = length - length // 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, places in zip(*batch.columns, strict=True):
-                # A string that holds the anchor gram starts at most length - gram before it.
-                data, before = text.as_py(), length - gram
-                starts, ends = _spans(places.values.to_numpy() - before, length + before)
-                for a, b in zip(np.maximum(starts, 0).tolist(), ends.tolist(), strict=True):
+                data, at = text.as_py(), places.values.to_numpy()
+                for a, b in zip(*[x.tolist() for x in _merged(np.maximum(at - before, 0), at + length)], strict=True):
                     yield pa.record_batch([[key.as_py()], pa.array([a], pa.int64()), [data[a:b]]], ["key", "start", "data"])
 
+    by_text = meetings.filter("open").groupBy("key").agg(F.collect_list("place").alias("places"))
     parts = texts.join(by_text, "key").select("key", "text", "places").mapInArrow(cut, "key string, start long, data binary")
-    return parts.groupBy("key", "start").agg(F.max("data").alias("data"), F.count("*").alias("copies"))
+    return parts.groupBy("key", "start").agg(F.max("data").alias("data"))
 
 
 def _equal_neighbours(pieces: DataFrame, length: int) -> DataFrame:
@@ -115,24 +134,19 @@ def _equal_neighbours(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, spans): the parts of each text covered by strings of ``length`` bytes that start anywhere else too.
 
-    ``texts`` has (key, text), the same key for equal texts only, and text as bytes.
+    ``texts`` has (key, text), the same key for equal texts only, and text as bytes.  Spans
+    come in any order, may overlap, and may reach past the end of the text.
     """
-    pieces = stored(_pieces(texts, length).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    single = _equal_neighbours(pieces, length).groupBy("piece").agg(F.sort_array(F.collect_list("at")).alias("starts"))
-    rows = pieces.select("piece", "key", "start", F.length("data").alias("size"), "copies").join(single, "piece", "left")
-
-    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, start, size, copies, starts in zip(*batch.columns, strict=True):
-                start, size = start.as_py(), size.as_py()
-                if copies.as_py() > 1 and size >= length:  # the whole text occurs again
-                    found = np.array([start]), np.array([start + size])
-                else:
-                    found = _spans(starts.values.to_numpy().astype(np.int64) + start, length) if starts.is_valid else ([], [])
-                yield pa.record_batch([pa.array([key.as_py()] * len(found[0]), pa.string()), *[pa.array(x, pa.int64()) for x in found]], ["key", "start", "end"])
-
-    spans = rows.select("key", "start", "size", "copies", "starts").mapInArrow(covered, "key string, start long, end long")
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    meetings = _meetings(texts, length)
+    pieces = stored(_pieces(texts, meetings, length).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    single = _equal_neighbours(pieces, length).join(pieces.select("piece", "key", "start"), "piece")
+    found = single.select("key", (F.col("start") + F.col("at")).alias("start")).withColumn("end", F.col("start") + length)
+    first = F.greatest(F.col("place") - (length - length // 2), F.lit(0))
+    copied = meetings.filter("copied").select("key", first.alias("start"), (F.col("place") + length).alias("end"))
+    # Every string of a text that occurs again does so too.
+    sizes = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.length("text")).cast("long").alias("end"))
+    whole = sizes.filter((F.col("n") > 1) & (F.col("end") >= length)).select("key", F.lit(0).cast("long").alias("start"), "end")
+    return found.union(copied).union(whole).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,9 +166,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
             kept, counts = [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 data, parts, at = text.as_py(), [], 0
-                for span in found.as_py() or []:
-                    parts.append(data[at : span["start"]])
-                    at = span["end"]
+                if found.is_valid:
+                    for start, end in zip(*_merged(*[found.values.field(k).to_numpy() for k in (0, 1)]), strict=True):
+                        parts.append(data[at:start])
+                        at = end
                 kept.append(b"".join([*parts, data[at:]]))
                 counts.append((len(data), len(parts)))
             columns = [batch.column(0), pa.array(kept, pa.binary()), *[pa.array([c[i] for c in counts], pa.int64()) for i in (0, 1)]]

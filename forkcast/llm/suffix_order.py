@@ -10,7 +10,7 @@ one, then merge the groups.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +52,8 @@ def _rows(strings: DataFrame, make: Callable[[np.ndarray, np.ndarray | None], It
     return strings.mapInArrow(made, _ROW)
 
 
-def _smaller(rows: DataFrame) -> DataFrame:
-    """(piece, at, kind, known, side, zeros, ones): how many rows of kind 0 and 1 on the same side have smaller keys."""
+def _ordered(rows: DataFrame, spent: Sequence[DataFrame] = ()) -> DataFrame:
+    """Rows in the order of their keys, stored, with the number of smaller ones of kind 0 and 1 in the same task and side."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, before, total = None, np.zeros(4, np.int64), np.zeros(4, np.int64)
@@ -73,7 +73,11 @@ def _smaller(rows: DataFrame) -> DataFrame:
             yield pa.record_batch([*own, pa.array(part), *counts], ["piece", "at", "kind", "known", "side", "part", "zeros", "ones"])
 
     ordered = rows.repartitionByRange(*_KEYS).sortWithinPartitions(*_KEYS)
-    local = stored(ordered.mapInArrow(counted, "piece long, at int, kind int, known long, side int, part int, zeros long, ones long"), "ordered")
+    return stored(ordered.mapInArrow(counted, "piece long, at int, kind int, known long, side int, part int, zeros long, ones long"), "ordered", spent)
+
+
+def _smaller(local: DataFrame) -> DataFrame:
+    """(piece, at, kind, known, side, zeros, ones): how many rows of kind 0 and 1 on the same side have smaller keys."""
     sums = local.groupBy("side", "part").agg(*[F.sum((F.col("kind") == k).cast("long")).alias(f"n{k}") for k in (0, 1)])
     earlier = Window.partitionBy("side").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("side", "part", *[F.coalesce(F.sum(f"n{k}").over(earlier), F.lit(0)).alias(f"before{k}") for k in (0, 1)])
@@ -110,14 +114,17 @@ def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
         zero = np.zeros(len(at), np.int64)
         yield [at, zero, zero, zero, *[_ahead(symbols, at, k * REACH) for k in range(3)]]
 
-    names = _smaller(_rows(strings, triples)).select("piece", "at", (F.col("zeros") + 1).alias("value"))
+    by_triple = _ordered(_rows(strings, triples))
+    names, spent = _smaller(by_triple).select("piece", "at", (F.col("zeros") + 1).alias("value")), by_triple
     if depth > 3 * REACH:
         third = F.col("piece") * 2 + F.col("at") % 3 - 1
         shorter = _gathered(names.select(third.alias("piece"), F.floor(F.col("at") / 3).cast("int").alias("at"), "value"), "symbols")
-        ranks = suffix_ranks(stored(shorter, "names"), -(-depth // 3)).select("piece", F.posexplode("ranks").alias("at", "value"))
+        spent = suffix_ranks(stored(shorter, "names", [by_triple]), -(-depth // 3))
+        ranks = spent.select("piece", F.posexplode("ranks").alias("at", "value"))
         side = F.pmod("piece", F.lit(2))
         names = ranks.select(F.floor(F.col("piece") / 2).alias("piece"), (F.col("at") * 3 + side + 1).cast("int").alias("at"), (F.col("value") + 1).alias("value"))
-    known = stored(strings.join(_gathered(names, "known"), "piece", "left").withColumn("known", F.coalesce("known", F.array().cast("array<long>"))), "sampled")
+    with_known = strings.join(_gathered(names, "known"), "piece", "left").withColumn("known", F.coalesce("known", F.array().cast("array<long>")))
+    known = stored(with_known, "sampled", [spent])
 
     def full(symbols: np.ndarray, known: np.ndarray) -> np.ndarray:
         return np.concatenate([known, np.zeros(len(symbols) - len(known), np.int64)])
@@ -132,5 +139,6 @@ def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
 
     own = F.when(F.col("side") == 0, F.col("zeros") + F.col("ones")).otherwise(F.col("ones"))
     value = F.when(F.col("kind") == 0, own).otherwise(F.col("known") - 1 + F.col("zeros"))
-    merged = _smaller(_rows(known, against)).select("piece", "at", value.alias("value"))
-    return stored(_gathered(merged, "ranks"), "suffix-ranks")
+    by_both = _ordered(_rows(known, against), [known])
+    merged = _smaller(by_both).select("piece", "at", value.alias("value"))
+    return stored(_gathered(merged, "ranks"), "suffix-ranks", [by_both])
