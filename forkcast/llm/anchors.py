@@ -1,7 +1,7 @@
 """Anchors: places of a text that are chosen by the text around them alone.
 
-Of every ``length - GRAM + 1`` consecutive grams the one with the smallest hash is an
-anchor, so two equal strings of ``length`` bytes always share one, at the same offset.
+The anchor of a string of ``length`` bytes is its gram with the smallest hash, the first
+of equals, so equal strings have the same anchor at the same offset.
 """
 
 from __future__ import annotations
@@ -35,26 +35,22 @@ def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return found
 
 
-def _extreme(values: np.ndarray, span: int, better: np.ufunc) -> np.ndarray:
-    """The least or greatest of every ``span`` consecutive values."""
-    reach = 1
-    while reach < span:
-        step = min(reach, span - reach)
-        values = better(values[:-step], values[step:])
-        reach += step
-    return values
+def anchors(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(places, hashes, first, last) of the anchor grams of a text; none if it is shorter than ``length``.
 
-
-def anchors(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, hashes) of the anchor grams of a text; none if it is shorter than ``length``."""
+    The strings that start from ``first`` to ``last`` have this anchor; every string has one.
+    """
     data, span = np.frombuffer(text, np.uint8), length - gram + 1
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)]
     for start in range(0, max(0, len(data) - length + 1), _PART):
-        found = gram_hashes(data[start : start + _PART + length - 1], gram)
-        least = _extreme(found, span, np.minimum)
-        edge = np.zeros(span - 1, np.uint64)
-        # A gram is an anchor if one of the runs that hold it has no smaller hash.
-        chosen = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), span, np.maximum) == found)
-        places.append(chosen + start)
-        hashes.append(found[chosen])
-    return np.concatenate(places), np.concatenate(hashes)
+        hashes = gram_hashes(data[start : start + _PART + length - 1], gram)
+        least, at, reach = hashes, np.arange(len(hashes)), 1
+        while reach < span:
+            step = min(reach, span - reach)
+            at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
+            least, reach = hashes[at], reach + step
+        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        last = np.concatenate([first[1:], [len(at)]]) - 1
+        found.append((at[first] + start, hashes[at[first]], first + start, last + start))
+    places, hashes, first, last = map(np.concatenate, zip(*found, strict=True))
+    return places, hashes, first, last

@@ -2,8 +2,10 @@
 
 Texts that hold a common passage share an anchor within it (:mod:`.anchors`), so only
 the surroundings of repeated anchors are looked at, and of equal surroundings one stands
-for all.  Their suffixes are sorted over the cluster (:mod:`.suffix_order`); equal passages
-start neighbouring suffixes, whose first bytes are then compared.
+for all.  They are cut into pieces, in which a hash stands for the middle that all strings
+of a piece share; again only repeated middles count.  The suffixes of the pieces are sorted
+over the cluster (:mod:`.suffix_order`); equal passages start neighbouring suffixes, whose
+first bytes are then compared.
 """
 
 from __future__ import annotations
@@ -15,14 +17,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from forkcast.llm.anchors import anchors, gram_hashes
 from forkcast.llm.storage import read_corpus, stored
-from forkcast.llm.suffix_order import packed, suffix_ranks
+from forkcast.llm.suffix_order import byte_ends, lists, packed, portions, suffix_ranks
 
 LENGTH = 200
-_PART = 1 << 20
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,69 +34,88 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], ends[np.concatenate([new[1:], [len(starts)]])[: len(new)] - 1]
 
 
-def _meetings(texts: DataFrame, length: int) -> DataFrame:
-    """(key, place, copied, open) of the anchors that lie elsewhere too.
+def _shared(spots: DataFrame, name: str) -> DataFrame:
+    """The spots whose ``hash`` lies elsewhere too, with ``copied`` and ``open``.
 
-    All strings that hold an anchor lie in its surroundings.  ``copied``: these occur again
-    as a whole.  ``open``: the anchor also has other surroundings, which may share a part
-    with these; of equal ones a single one is open.
+    All strings that start from ``first`` to ``last`` lie in the spot's surroundings.
+    ``copied``: these occur again as a whole.  ``open``: the hash also has other
+    surroundings, which may share a string with these; of equal ones a single one is open.
     """
-    gram = length // 2
-
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Copies of a text share all spots; what counts is whether a hash also lies elsewhere.
+    every, spot = stored(spots, name), F.xxhash64("key", "first")
+    ends = [F.min(spot).alias("least"), F.max(spot).alias("most")]
+    again = every.groupBy("hash").agg(*ends, (F.min("around") < F.max("around")).alias("differ")).filter("least < most")
+    # Once written, the hashes have a known size, and few of them spare the shuffle of all spots.
+    common = stored(again.select("hash", "differ"), f"common-{name}")
+    met = stored(every.join(common, "hash"), f"met-{name}", [every, common])
+    told = met.join(met.groupBy("hash", "around").agg(*ends), ["hash", "around"])
+    told = told.withColumns({"copied": F.col("least") < F.col("most"), "open": F.col("differ") & (spot == F.col("least"))})
+    return stored(told.drop("least", "most", "differ", "around").filter("copied or open").distinct(), f"repeated-{name}", [met])
+
+
+def _anchored(texts: DataFrame, length: int) -> DataFrame:
+    """(key, place, first, last, hash, around) of all anchors."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(*batch.columns, strict=True):
                 data = text.as_py()
-                places, hashes = anchors(data, length, gram)
-                around = np.array([xxh64_intdigest(data[max(0, p - length + gram) : p + length]) for p in places.tolist()], np.uint64)
-                columns = [pa.array([key.as_py()] * len(places), pa.string()), pa.array(places, pa.int64()), pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64))]
-                yield pa.record_batch(columns, ["key", "place", "hash", "around"])
+                places, hashes, first, last = anchors(data, length, length // 2)
+                around = np.array([xxh64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist(), strict=True)], np.uint64)
+                columns = [pa.array([key.as_py()] * len(places), pa.binary()), *[pa.array(x.view(np.int64)) for x in (places, first, last, hashes, around)]]
+                yield pa.record_batch(columns, ["key", "place", "first", "last", "hash", "around"])
+
+    return texts.mapInArrow(found, "key binary, place long, first long, last long, hash long, around long")
 
-    # Copies of a text share all anchors; what counts is whether one also lies elsewhere.
-    spots = stored(texts.mapInArrow(anchored, "key string, place long, hash long, around long"), "anchors").withColumn("spot", F.xxhash64("key", "place"))
-    ends = [F.min("spot").alias("first"), F.max("spot").alias("last")]
-    again = spots.groupBy("hash").agg(*ends, (F.min("around") < F.max("around")).alias("differ")).filter("first < last")
-    met = stored(spots.join(again.select("hash", "differ"), "hash"), "repeated-anchors")
-    alike = stored(met.groupBy("hash", "around").agg(*ends), "surroundings")
-    copied, is_open = F.col("first") < F.col("last"), F.col("differ") & (F.col("spot") == F.col("first"))
-    return stored(met.join(alike, ["hash", "around"]).select("key", "place", copied.alias("copied"), is_open.alias("open")).distinct(), "meetings")
 
+def _pieces(texts: DataFrame, meetings: DataFrame, length: int, step: int) -> DataFrame:
+    """(key, first, last, hash, around, data): surroundings cut into pieces that hold up to ``step + 1`` strings each.
 
-def _pieces(texts: DataFrame, meetings: DataFrame, length: int) -> DataFrame:
-    """(key, start, data): the parts of each different text that may share a string with other surroundings."""
-    before = length - length // 2
+    Such strings have all but their ends in common.  In ``data`` eight bytes of its hash stand
+    for this middle, so a string is ``step + 8`` bytes long there and equal if it was before.
+    """
+    reach = length - length // 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, places in zip(*batch.columns, strict=True):
-                data, at = text.as_py(), places.values.to_numpy()
-                for a, b in zip(*[x.tolist() for x in _merged(np.maximum(at - before, 0), at + length)], strict=True):
-                    yield pa.record_batch([[key.as_py()], pa.array([a], pa.int64()), [data[a:b]]], ["key", "start", "data"])
-
-    by_text = meetings.filter("open").groupBy("key").agg(F.collect_list("place").alias("places"))
-    parts = texts.join(by_text, "key").select("key", "text", "places").mapInArrow(cut, "key string, start long, data binary")
-    return parts.groupBy("key", "start").agg(F.max("data").alias("data"))
+            for key, text, spots in zip(*batch.columns, strict=True):
+                data, rows = text.as_py(), []
+                for place, first, last in zip(*[spots.values.field(k).to_pylist() for k in range(3)], strict=True):
+                    left = place - reach
+                    for low in range(left + (first - left) // (step + 1) * (step + 1), last + 1, step + 1):
+                        a, b, high = max(low, first), min(low + step, last), low + step
+                        middle = xxh64_digest(data[high : low + length], low - left)
+                        piece = data[a:high] + middle + data[low + length : b + length]
+                        rows.append((key.as_py(), a, b, int.from_bytes(middle, "big", signed=True), xxh64_intdigest(piece) - (1 << 63), piece))
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.binary(), *[pa.int64()] * 4, pa.binary()], strict=True)]
+                yield pa.record_batch(columns, ["key", "first", "last", "hash", "around", "data"])
+
+    by_text = meetings.filter("open").groupBy("key").agg(F.collect_list(F.struct("place", "first", "last")).alias("spots"))
+    kinds = "key binary, first long, last long, hash long, around long, data binary"
+    return texts.join(stored(by_text, "open-spots"), "key").select("key", "text", "spots").mapInArrow(cut, kinds)
 
 
 def _equal_neighbours(pieces: DataFrame, length: int) -> DataFrame:
     """(piece, at) of the strings that start a suffix with the same first ``length`` bytes as one next to it."""
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, data in zip(*batch.columns, strict=True):
-                yield pa.record_batch([pa.array([piece.as_py()]), pa.array([packed(data.as_py())], pa.list_(pa.int64()))], ["piece", "symbols"])
+        for batch in portions(batches, "data"):
+            data = batch.column("data").to_pylist()
+            yield pa.record_batch([batch.column("piece"), lists(packed(data), np.array([len(x) for x in data]))], ["piece", "symbols"])
 
     ranks = suffix_ranks(pieces.select("piece", "data").mapInArrow(symbols, "piece long, symbols array<long>"), length)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, data, rank in zip(*batch.columns, strict=True):
-                values, order = np.frombuffer(data.as_py(), np.uint8), rank.values.to_numpy()
-                for a in range(0, len(values) - length + 1, _PART):
-                    # Only neighbours are compared, so 64 bits tell prefixes apart.
-                    heads = gram_hashes(values[a : a + _PART + length - 1], length)[:_PART].view(np.int64)
-                    at = np.arange(a, a + len(heads))
-                    yield pa.record_batch([pa.array(np.full(len(at), piece.as_py())), pa.array(at, pa.int32()), pa.array(order[at]), pa.array(heads)], ["piece", "at", "rank", "head"])
+        for batch in portions(batches, "data"):
+            ends = byte_ends(batch.column("data"))
+            counts = np.maximum(np.diff(ends) - length + 1, 0)
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            places = np.repeat(ends[:-1], counts) + at
+            # Only neighbours are compared, so 64 bits tell prefixes apart.
+            heads = gram_hashes(np.frombuffer(b"".join(batch.column("data").to_pylist()), np.uint8), length)[places].view(np.int64)
+            order = batch.column("ranks").flatten().to_numpy()[places]
+            columns = [np.repeat(batch.column("piece").to_numpy(), counts), at.astype(np.int32), order, heads]
+            yield pa.record_batch([pa.array(x) for x in columns], ["piece", "at", "rank", "head"])
 
     rows = pieces.join(ranks, "piece").select("piece", "data", "ranks").mapInArrow(prefixes, "piece long, at int, rank long, head long")
 
@@ -137,16 +157,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has (key, text), the same key for equal texts only, and text as bytes.  Spans
     come in any order, may overlap, and may reach past the end of the text.
     """
-    meetings = _meetings(texts, length)
-    pieces = stored(_pieces(texts, meetings, length).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    single = _equal_neighbours(pieces, length).join(pieces.select("piece", "key", "start"), "piece")
-    found = single.select("key", (F.col("start") + F.col("at")).alias("start")).withColumn("end", F.col("start") + length)
-    first = F.greatest(F.col("place") - (length - length // 2), F.lit(0))
-    copied = meetings.filter("copied").select("key", first.alias("start"), (F.col("place") + length).alias("end"))
+    step = (length - length // 2) // 5
+    meetings = _shared(_anchored(texts, length), "anchors")
+    cut = _shared(_pieces(texts, meetings, length, step), "pieces")
+    pieces = stored(cut.filter("open").select("key", "first", "data").withColumn("piece", F.monotonically_increasing_id()), "open-pieces")
+    single = _equal_neighbours(pieces, step + 8).join(pieces.select("piece", "key", "first"), "piece")
+    found = single.select("key", (F.col("first") + F.col("at")).alias("start")).withColumn("end", F.col("start") + length)
+    copied = [spots.filter("copied").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end")) for spots in (meetings, cut)]
     # Every string of a text that occurs again does so too.
     sizes = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.length("text")).cast("long").alias("end"))
     whole = sizes.filter((F.col("n") > 1) & (F.col("end") >= length)).select("key", F.lit(0).cast("long").alias("start"), "end")
-    return found.union(copied).union(whole).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return found.union(copied[0]).union(copied[1]).union(whole).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,7 +179,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     empty one.
     """
     data = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), data.alias("text")).withColumn("key", F.concat(F.md5("text"), F.hex(F.xxhash64("text"))))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), data.alias("text")).withColumn("key", F.unhex(F.md5("text")))
     spans = repeated_spans(rows.select("key", "text"), length)
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
