@@ -48,7 +48,7 @@ def anchors(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
         while reach < span:
             step = min(reach, span - reach)
             at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
-            least, reach = hashes[at], reach + step
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         last = np.concatenate([first[1:], [len(at)]]) - 1
         found.append((at[first] + start, hashes[at[first]], first + start, last + start))

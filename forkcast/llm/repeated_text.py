@@ -48,9 +48,11 @@ def _shared(spots: DataFrame, name: str) -> DataFrame:
     # Once written, the hashes have a known size, and few of them spare the shuffle of all spots.
     common = stored(again.select("hash", "differ"), f"common-{name}")
     met = stored(every.join(common, "hash"), f"met-{name}", [every, common])
-    told = met.join(met.groupBy("hash", "around").agg(*ends), ["hash", "around"])
+    # Written too, so that the join is free to split a surrounding that very many spots share.
+    alike = stored(met.groupBy("hash", "around").agg(*ends), f"alike-{name}")
+    told = met.join(alike, ["hash", "around"])
     told = told.withColumns({"copied": F.col("least") < F.col("most"), "open": F.col("differ") & (spot == F.col("least"))})
-    return stored(told.drop("least", "most", "differ", "around").filter("copied or open").distinct(), f"repeated-{name}", [met])
+    return stored(told.drop("least", "most", "differ", "around").filter("copied or open").distinct(), f"repeated-{name}", [met, alike])
 
 
 def _anchored(texts: DataFrame, length: int) -> DataFrame:
