@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -138,6 +139,15 @@ def test_neighbours_against_all_pairs(spark, sf001):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_neighbours_are_met_where_most_lists_are_skipped(spark):
+    values = np.random.default_rng(6).normal(size=(20_000, 128)).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(values)), "embedding": list(values)})
+    found = nearest_vectors(spark.createDataFrame(table), F.col("vec_id") % 100 == 0).toPandas().groupby("query_id")["vec_id"].apply(set)
+    unit = values / np.linalg.norm(values, axis=1)[:, None]
+    nearest = np.argsort(-(unit[::100] @ unit.T), axis=1)[:, 1:6]
+    assert sum(len(found[100 * i] & set(ids)) for i, ids in enumerate(nearest)) >= 0.95 * nearest.size
+
+
 def test_equal_vectors_rank_by_id(spark):
     rows = [(i, [1.0, 2.0]) for i in range(0, 60)] + [(100, [2.0, -1.0])]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
