@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from forkcast.llm import neighbours
 from forkcast.llm.components import connected_components
 from forkcast.llm.id_blocks import pack, unpack
 from forkcast.llm.mixing import mixed_documents, mixed_sizes
@@ -151,8 +152,15 @@ def test_neighbours_are_met_where_most_lists_are_skipped(spark):
 def test_equal_vectors_rank_by_id(spark):
     rows = [(i, [1.0, 2.0]) for i in range(0, 60)] + [(100, [2.0, -1.0])]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
-    by_query = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 50)}
-    assert by_query == {0: [1, 2, 3, 4, 5], 50: [0, 1, 2, 3, 4]}
+    by_query = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 50, 100)}
+    assert by_query == {0: [1, 2, 3, 4, 5], 50: [0, 1, 2, 3, 4], 100: [0, 1, 2, 3, 4]}
+
+
+def test_short_lists_still_give_all_neighbours(spark, sf001, monkeypatch):
+    monkeypatch.setattr(neighbours, "_lists_to_search", lambda *_: 1)
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").filter("vec_id < 20")
+    found = nearest_vectors(vectors, F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [5] * vectors.count()
 
 
 def test_revisits_take_the_latest_earlier_page(spark):
