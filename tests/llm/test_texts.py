@@ -10,7 +10,7 @@ import pytest
 from forkcast.llm.anchors import anchors
 from forkcast.llm.decontamination import benchmark_matches, best_end, uncontaminated
 from forkcast.llm.language import build_model, predicted_languages
-from forkcast.llm.line_dedup import deduplicated_lines, half_keys, variants, within_one_word
+from forkcast.llm.line_dedup import LineRuns, bound, deduplicated_lines, within
 from forkcast.llm.repeated_text import without_repeats
 
 
@@ -24,25 +24,48 @@ def words_apart(a: list, b: list) -> int:
     return row[-1]
 
 
-def test_near_lines_share_a_half_and_a_variant():
+def test_near_lines_share_a_segment():
     rng = random.Random(1)
     for _ in range(3000):
         a, b = ([rng.choice([b"x", b"y"]) for _ in range(rng.randint(1, 7))] for _ in range(2))
-        near = words_apart(a, b) <= 1
-        assert within_one_word(b" ".join(a).decode(), b" ".join(b).decode()) == near
-        if near:
-            assert half_keys(a) & half_keys(b)
-            assert {k for k, _ in variants(a)} & {k for k, _ in variants(b)}
+        assert all(within(a, b, most) == (words_apart(a, b) <= most) for most in range(4))
+    for _ in range(3000):
+        a = [b"%d" % rng.randrange(10**6) for _ in range(rng.randint(8, 130))]
+        b = list(a)
+        for _ in range(bound(len(a))):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 1)] = rng.choice([[], [b"new"]])
+        if len(b) < 8 or not within(a, b, bound(max(len(a), len(b)))):
+            continue
+        runs = LineRuns([a, b])
+        keys = [set(x.tolist()) for x in runs.segments()]
+        others = [set(), set()]
+        for line, _, key in runs.runs():
+            for i, k in zip(line.tolist(), key.tolist(), strict=True):
+                others[i].add(k)
+        longer = len(b) > len(a)
+        assert keys[longer] & (keys[not longer] | others[not longer])
 
 
 def test_lines_against_brute_force(spark):
     rng = random.Random(2)
-    texts = {i: "\n".join(" ".join(rng.choice("ab") for _ in range(rng.choice([0, 2, 8, 9]))) for _ in range(6)) for i in range(25)}
+    base = [[rng.choice("abcdefgh") for _ in range(n)] for n in (19, 20, 31, 64, 100)]
+
+    def made_up() -> str:
+        if rng.random() < 0.5:
+            return " ".join(rng.choice("ab") for _ in range(rng.choice([0, 2, 8, 9])))
+        words = list(rng.choice(base))
+        for _ in range(rng.randint(0, len(words) // 8)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["x"]])
+        return " ".join(words)
+
+    texts = {i: "\n".join(made_up() for _ in range(6)) for i in range(25)}
     removed, seen = {i: set() for i in texts}, []
     for i, text in texts.items():
         for place, line in enumerate(text.split("\n")):
             words = line.split()
-            if words and any(words == s or min(len(words), len(s)) >= 8 and words_apart(words, s) <= 1 for s in seen):
+            if words and any(words == s or min(len(words), len(s)) >= 8 and words_apart(words, s) <= max(1, max(len(words), len(s)) // 10) for s in seen):
                 removed[i].add(place)
             seen.append(words)
     rows = deduplicated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
