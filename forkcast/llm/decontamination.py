@@ -101,6 +101,8 @@ def _blocks(items: DataFrame, id_col: str, text_col: str, error_rate: float) ->
     rows = items.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).cast("string").alias("text"))
     for item_id, text in rows.filter("length(text) > 0").distinct().orderBy("item_id", "text").toLocalIterator():
         text = normal(text)
+        if not text.strip():
+            continue
         block.append((item_id, text, int(error_rate * len(text))))
         held += len(text)
         if held >= BLOCK_CHARS:
@@ -117,7 +119,7 @@ def benchmark_matches(
 
     Characters are compared in lower case and with plain spaces; up to ``error_rate`` of
     an item's characters may be inserted, deleted or replaced.  ``start`` and ``end`` are
-    characters of the text.  Null and empty texts and items match nothing; repeated rows
+    characters of the text.  Null and empty texts and null and blank items match nothing; repeated rows
     are reported as often.  Items are searched in blocks of bounded size, so any number
     of them can be given.
     """

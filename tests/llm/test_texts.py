@@ -98,7 +98,7 @@ def test_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     item = "which of the seven rivers named in the old atlas reaches the sea first after leaving the high plain"
     edited = item.replace("seven", "sevn").replace("old ", "old  ").upper()
     docs = spark.createDataFrame([(1, f"x {item} y"), (2, f"some\n{edited}\nmore"), (3, item[:50]), (4, None)], "doc_id long, text string")
-    items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, ""), (10, " \n")], "item_id long, text string")
     found = {r.doc_id: r for r in benchmark_matches(docs, items).collect()}
     assert set(found) == {1, 2}
     assert (found[1].item_id, found[1].start, found[1].end, found[1].distance) == (7, 2, 2 + len(item), 0)
