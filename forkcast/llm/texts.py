@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
-    """Consecutive parts of a text, each cut before a space once ``size`` characters are reached."""
-    start = 0
+def slices(text: AnyStr, size: int = 1 << 20) -> Iterator[AnyStr]:
+    """Consecutive parts of a text, each cut before a space once ``size`` characters (or bytes) are reached."""
+    start, space = 0, " " if isinstance(text, str) else b" "
     while start < len(text):
-        end = text.find(" ", start + size)
+        end = text.find(space, start + size)
         end = len(text) if end < 0 else end
         yield text[start:end]
         start = end
