@@ -11,7 +11,9 @@ another passage; these few are compared with each other by their digests.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from forkcast.llm.texts import slices
 
 WINDOW = 50
 PIECE = 1024  # windows that start in a piece
+PIECES = 100  # pieces whose anchors are found at once
 
 
 def pieces_of(text: bytes, window: int) -> Iterator[list[bytes]]:
@@ -111,54 +114,61 @@ def _anchored(pieces: DataFrame, window: int) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, columns = [], []
-            for words in batch.column("words"):
-                codes = np.fromiter(map(xxh32_intdigest, words.as_py().split(b" ")), np.uint32).astype(np.uint8)
-                _, hashes, first, last = anchors(codes.tobytes(), window, window // 2)
-                rows.append(len(hashes))
-                columns.append((hashes.view(np.int64), first.astype(np.int32), last.astype(np.int32)))
-            if rows:
-                hashes, first, last = map(np.concatenate, zip(*columns, strict=True))
-                row, doc, part = (np.repeat(batch.column(k).to_numpy(), rows) for k in ("row", "doc", "part"))
+            for start in range(0, batch.num_rows, PIECES):
+                some = batch.slice(start, PIECES)
+                # The pieces are laid end to end; windows across their ends are then cut off.
+                codes = [np.fromiter(map(xxh32_intdigest, words.as_py().split(b" ")), np.uint32).astype(np.uint8) for words in some.column("words")]
+                ends = np.cumsum([0, *map(len, codes)])
+                places, hashes, first, last = anchors(np.concatenate(codes).tobytes(), window, window // 3)
+                piece = np.searchsorted(ends, places, "right") - 1
+                first, last = np.maximum(first, ends[piece]), np.minimum(last, ends[piece + 1] - window)
+                whole = first <= last
+                piece = piece[whole]
+                row, doc, part = (some.column(k).to_numpy()[piece] for k in ("row", "doc", "part"))
+                first, last = ((x[whole] - ends[piece]).astype(np.int32) for x in (first, last))
                 at = pa.StructArray.from_arrays([pa.array(x) for x in (doc, row, part, first)], ["doc", "row", "part", "first"])
-                yield pa.record_batch([pa.array(hashes), at, pa.array(last)], ["hash", "at", "last"])
+                yield pa.record_batch([pa.array(hashes[whole].view(np.int64)), at, pa.array(last)], ["hash", "at", "last"])
 
     return pieces.mapInArrow(found, "hash long, at struct<doc:bigint,row:bigint,part:int,first:int>, last int")
 
 
 def _parsed(asked: DataFrame, window: int) -> DataFrame:
-    """(row, doc, starts, left, digests): known windows of each piece, and those left open with their digests."""
+    """(row, doc, starts, ends, left, digests): stretches of known windows in each piece, and the windows left open with their digests."""
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, left, digests = [], [], []
+            starts, ends, left, digests = [], [], [], []
             for part, text, spots, blocks in zip(*(batch.column(k) for k in ("part", "words", "spots", "blocks")), strict=True):
-                numbers: dict[bytes, int] = {}
-                words = text.as_py().split(b" ")
-                own = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+                data, numbers = text.as_py(), defaultdict(count().__next__)
+                words = data.split(b" ")
+                own = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 known = np.zeros(len(own) - window + 1, bool)
                 if blocks.is_valid:
                     # No word has the number that stands between two blocks.
-                    joined = [[*(numbers.setdefault(word, len(numbers)) for word in block.split(b" ")), -1] for block in blocks.as_py()]
-                    known = known_windows(own, Reference(np.concatenate(joined)), window)
-                opened = np.zeros(len(known), bool)
-                for first, last in zip(*(spots.values.field(k).to_pylist() for k in range(2)), strict=True):
-                    opened[first : last + 1] = True
-                opened = np.flatnonzero(opened & ~known)
-                before = part.as_py() * PIECE
-                starts.append(np.flatnonzero(known) + before)
+                    joined = [np.fromiter(map(numbers.__getitem__, block.split(b" ")), np.int64) for block in blocks.as_py()]
+                    known = known_windows(own, Reference(np.concatenate([x for block in joined for x in (block, [-1])])), window)
+                change = np.zeros(len(known) + 1, np.int64)
+                np.add.at(change, spots.values.field(0).to_numpy(), 1)
+                np.add.at(change, spots.values.field(1).to_numpy() + 1, -1)
+                opened = np.flatnonzero((np.cumsum(change[:-1]) > 0) & ~known)
+                sizes = np.fromiter(map(len, words), np.int64, len(words))
+                word_ends, before = np.cumsum(sizes + 1) - 1, part.as_py() * PIECE
+                spans = zip((word_ends - sizes)[opened].tolist(), word_ends[opened + window - 1].tolist(), strict=True)
+                digests.append([xxh3_128_digest(data[a:b]) for a, b in spans])
                 left.append(opened + before)
-                digests.append([xxh3_128_digest(b" ".join(words[a : a + window])) for a in opened.tolist()])
-            columns = [batch.column("row"), batch.column("doc"), pa.array(starts, pa.list_(pa.int64())), pa.array(left, pa.list_(pa.int64())), pa.array(digests, pa.list_(pa.binary()))]
-            yield pa.record_batch(columns, ["row", "doc", "starts", "left", "digests"])
+                turns = np.diff(known.astype(np.int8), prepend=0, append=0)
+                starts.append(np.flatnonzero(turns > 0) + before)
+                ends.append(np.flatnonzero(turns < 0) + before + window - 1)
+            places = [pa.array(x, pa.list_(pa.int64())) for x in (starts, ends, left)]
+            yield pa.record_batch([batch.column("row"), batch.column("doc"), *places, pa.array(digests, pa.list_(pa.binary()))], ["row", "doc", "starts", "ends", "left", "digests"])
 
-    return asked.mapInArrow(parsed, "row long, doc long, starts array<long>, left array<long>, digests array<binary>")
+    return asked.mapInArrow(parsed, "row long, doc long, starts array<long>, ends array<long>, left array<long>, digests array<binary>")
 
 
-def known_starts(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(row, starts): where windows of words start that a text with a smaller ``doc`` holds too.
+def known_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(row, starts, ends): stretches of windows of words that a text with a smaller ``doc`` holds too.
 
-    ``texts`` has (row, doc, text), with a different ``row`` in each row.  ``starts`` has lists of places.
+    ``texts`` has (row, doc, text), with a different ``row`` in each row.  Stretches may overlap.
     """
     pieces = stored(_pieces(texts, window), "pieces")
     spots = stored(_anchored(pieces, window), "anchors")
@@ -176,8 +186,8 @@ def known_starts(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     parsed = stored(_parsed(asked, window), "parsed-pieces", [pieces, by_piece])
     left = parsed.select("row", "doc", F.explode(F.arrays_zip("left", "digests")).alias("open")).select("row", "doc", F.col("open.left").alias("start"), F.col("open.digests").alias("digest"))
     earliest = left.groupBy("digest").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).filter("earliest < latest").drop("latest")
-    again = left.join(stored(earliest, "repeated-windows"), "digest").filter("doc > earliest").select("row", F.array("start").alias("starts"))
-    return parsed.select("row", "starts").union(again)
+    again = left.join(stored(earliest, "repeated-windows"), "digest").filter("doc > earliest")
+    return parsed.select("row", "starts", "ends").union(again.select("row", F.array("start"), F.array(F.col("start") + window)))
 
 
 def without_known_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,17 +202,17 @@ def without_known_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
     ids = F.col(id_col).cast("long")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), ids.alias("doc_id"), F.coalesce(ids, F.lit(2**63 - 1)).alias("doc"), text.alias("text"))
     texts = stored(rows, "texts")
-    starts = known_starts(texts, window).filter(F.size("starts") > 0).groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends")]
+    spans = known_spans(texts, window).filter(F.size("starts") > 0).groupBy("row").agg(*lists)
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-                # Each window adds one where it starts and takes it back where it ends.
-                places = starts.values.to_numpy() if starts.is_valid else np.zeros(0, np.int64)
-                change = np.zeros(places.max(initial=-window) + window + 1, np.int64)
-                np.add.at(change, places, 1)
-                np.add.at(change, places + window, -1)
+            for text, starts, ends in zip(*(batch.column(k) for k in ("text", "starts", "ends")), strict=True):
+                change = np.zeros(ends.values.to_numpy().max() + 1 if ends.is_valid else 1, np.int64)
+                if ends.is_valid:
+                    np.add.at(change, starts.values.to_numpy(), 1)
+                    np.add.at(change, ends.values.to_numpy(), -1)
                 gone, parts, at, removed = np.cumsum(change) > 0, [], 0, 0
                 for portion in slices(text.as_py()):
                     words = portion.split()
@@ -217,7 +227,7 @@ def without_known_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(2))]
             yield pa.record_batch(columns, ["doc_id", "kept", "n_words", "n_removed"])
 
-    found = texts.join(starts, "row", "left").select("doc_id", "text", "starts")
+    found = texts.join(spans, "row", "left").select("doc_id", "text", "starts", "ends")
     return found.mapInArrow(remaining, "doc_id long, kept binary, n_words long, n_removed long")
 
 
