@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, count, islice
 from zlib import crc32
 
 import numpy as np
@@ -28,15 +29,25 @@ from forkcast.llm.storage import new_folder, read_corpus
 from forkcast.llm.texts import slices
 
 SEGMENT_IDS = 1 << 18  # a segment ends with the document that reaches so many ids
-CACHED_WORDS = 1_000_000  # bounds a worker's memory; the cache then starts anew
+CHARS = 1 << 20  # texts of so many characters are encoded together, about
+WORDS = 4096  # different words that the tokenizer gets at once
+KNOWN_WORDS = 1 << 18  # bounds a worker's memory; the known words then start anew
 # Byte-level tokenizers split before a space that stands between other characters,
 # but treat runs of white space as one piece.
-_SPACE_RUN = re.compile(r"\s \s|\s $")
+_SPACE_RUN = re.compile(r"\s \s| $")
 _SCHEMA = "part int, segment int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(parts: list[Encoded]) -> Encoded:
+    ids, sizes = zip(*parts, strict=True)
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 class WordEncoder:
-    """The ids of a text exactly as the tokenizer gives them, each word encoded once.
+    """The ids of texts exactly as the tokenizer gives them, each different word encoded once.
 
     A byte-level tokenizer never joins characters across the space before a word, so
     a text's ids are its words' ids in turn.  For any other kind of tokenizer, and for
@@ -58,26 +69,72 @@ class WordEncoder:
             and len(added) == sum(len(t["content"]) for t in parts.get("added_tokens") or [])
             and " " not in added
         )
-        self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def ids(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not self.by_word or _SPACE_RUN.search(text):
-            return self._encoded([text])[0]
-        found = []
-        for part in slices(text):
-            first, *words = part.split(" ")
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(dict.fromkeys(w for w in words if w not in self.known))
-            head, *rest = self._encoded([first, *[" " + w for w in new]])
-            self.known.update(zip(new, rest, strict=True))
-            found += [head, *map(self.known.__getitem__, words)]
-        return b"".join(found)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.forget()
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a space at byte level
+
+    def _encoded(self, texts: list[str]) -> Encoded:
+        """All ids of the texts, end to end, and how many each text has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _words(self, words: list[str]) -> Encoded:
+        """The same for words with a space before each."""
+        joined = " " + " ".join(words)
+        # Words that begin or end with other white space could make a run of it here.
+        if not _SPACE_RUN.search(joined):
+            ids, _ = self._encoded([joined])
+            starts = np.flatnonzero(self.begins_word[ids])
+            if len(starts) == len(words) and starts[0] == 0:
+                return ids, np.diff(starts, append=len(ids))
+        return self._encoded([" " + word for word in words])
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text as unsigned 32-bit integers."""
+        wholes, words, counts = [], [], []
+        for text in texts:
+            first, *rest = text.split(" ") if self.by_word and not _SPACE_RUN.search(text) else [text]
+            wholes.append(first)
+            words += rest
+            counts.append(len(rest))
+        if len(self.numbers) > KNOWN_WORDS:
+            self.forget()
+        before = len(self.numbers)
+        codes = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.numbers, before, None))
+        self.known = _joined([self.known, *(self._words(new[at : at + WORDS]) for at in range(0, len(new), WORDS))])
+        table, sizes = _joined([self.known, self._encoded(wholes)])
+        # Each text is its beginning, then its words.
+        starts = np.cumsum([0, *counts[:-1]])
+        order = np.insert(codes, starts, len(self.numbers) + np.arange(len(texts)))
+        lengths = sizes[order]
+        ends, begins = np.cumsum(lengths), (np.cumsum(sizes) - sizes)[order]
+        found = table[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
+        return np.split(found, (ends - lengths)[(starts + np.arange(len(texts)))[1:]])
+
+    def forget(self) -> None:
+        """Start the known words anew."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.known = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def encoded(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text, a bounded part of them at a time."""
+        held, size = [], 0
+        for text in texts:
+            if len(text) > CHARS and self.by_word and not _SPACE_RUN.search(text):
+                if held:
+                    yield from self.ids(held)
+                yield np.concatenate([self.ids([part])[0] for part in slices(text)])
+                held, size = [], 0
+                continue
+            held.append(text)
+            size += len(text)
+            if size > CHARS:
+                yield from self.ids(held)
+                held, size = [], 0
+        if held:
+            yield from self.ids(held)
 
 
 @lru_cache(maxsize=2)
@@ -97,7 +154,7 @@ def write_token_ids(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = array("I", [end_id]).tobytes()
+    end = np.array([end_id], np.uint32)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(definition.value), TaskContext.get().partitionId()
@@ -105,17 +162,18 @@ def write_token_ids(
         doc_ids, lengths, ids, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(ids), "<u4")
+            values = np.concatenate(ids)
             columns = [[part], [segment], [before], [len(values)], [doc_ids], [lengths], [pack(values)]]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             names = ["part", "segment", "ids_before", "n_ids", "doc_ids", "lengths", "payload"]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
-                ids += [encoder.ids(text.as_py() or ""), end]
-                doc_ids.append(doc_id.as_py())
-                lengths.append(len(ids[-2]) // 4 + 1)
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encoded(texts), strict=True):
+                ids += [found, end]
+                doc_ids.append(doc_id)
+                lengths.append(len(found) + 1)
                 held += lengths[-1]
                 if held >= SEGMENT_IDS:
                     yield row()

@@ -106,9 +106,12 @@ def test_words_encode_like_whole_texts(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     encoder, whole, rng = WordEncoder(definition), Tokenizer.from_str(definition), np.random.default_rng(1)
-    for _ in range(5000):
-        text = "".join(rng.choice(["a", "b'", " ", "\n", "\t", "é", "7", "!", "　", " the", "<|endoftext|>"], rng.integers(0, 12)))
-        assert encoder.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    pieces = ["a", "b'", " ", "\n", "\t", "é", "7", "!", "　", " the", "<|endoftext|>"]
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 12))) for _ in range(20_000)]
+    texts.append(" ".join(texts) + " word" * (1 << 19))  # so long that it is encoded in parts, if it has no runs of white space
+    texts.append(" ".join(str(rng.integers(10**6)) for _ in range(300_000)))
+    for text, ids in zip(texts, encoder.encoded(texts), strict=True):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
 def test_token_files_of_odd_documents(odd_docs, no_docs, tokenizer_file):
