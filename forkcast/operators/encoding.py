@@ -6,20 +6,17 @@ compares strings by their UTF-8 bytes, which orders them by code point).
 Labels compare exactly as stored: case, spaces and accents make distinct
 labels.
 
-Dictionaries are categorical metadata, bounded by the number of distinct
-labels rather than by the number of rows, so they are gathered on the Spark
-driver once (with a size check) and applied as map literals: encoding and
-decoding are then plain expressions, with no join and no shuffle.
+The dictionaries are one table and are applied by joins, so a column may have any
+number of labels; Spark broadcasts the table while it is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Encoded restaurant columns and the name of the code column each one gets.
 LABEL_COLUMNS = ("city", "area", "cuisine_type", "restaurant_type")
@@ -30,94 +27,64 @@ CODE_COLUMNS = {
     "restaurant_type": "type_encoded",
 }
 
-# A categorical column with more labels than this is not a dictionary column.
-MAX_LABELS = 100_000
-
-DICTIONARY_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("code", T.IntegerType(), False),
-        T.StructField("label", T.StringType(), False),
-    ]
-)
+# Labels are numbered within groups that begin with the same characters.
+PREFIX = 2
 
 
 def label_dictionary_table(restaurants: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """(column_name, code, label) for every distinct non-null label of each column."""
+    """(column_name, code, label) for every distinct non-null label of each column.
+
+    Labels are ranked among those with the same first characters, and the number of
+    labels before these is added, so no task sorts all labels of a column.
+    """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label")) for c in columns])
     )
     labels = restaurants.select(pairs.alias("p")).select("p.column_name", "p.label").where(F.col("label").isNotNull())
-    labels = labels.distinct()
-    w = Window.partitionBy("column_name").orderBy(F.col("label"))
-    return labels.select("column_name", (F.row_number().over(w) - 1).cast("int").alias("code"), "label")
+    labels = labels.distinct().withColumn("_prefix", F.substring("label", 1, PREFIX))
+    earlier = Window.partitionBy("column_name").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    before = labels.groupBy("column_name", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    before = before.select("column_name", "_prefix", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    alike = Window.partitionBy("column_name", "_prefix").orderBy("label")
+    numbered = labels.withColumn("_rank", F.row_number().over(alike)).join(before, ["column_name", "_prefix"])
+    return numbered.select("column_name", (F.col("_before") + F.col("_rank") - 1).cast("int").alias("code"), "label")
 
 
 @dataclass(frozen=True)
 class LabelDictionaries:
-    """Labels of each encoded column, position = code."""
+    """The dictionaries as one (column_name, code, label) table."""
 
-    labels: dict[str, tuple[str, ...]]
-
-    @classmethod
-    def from_table(cls, table: DataFrame, max_labels: int = MAX_LABELS) -> "LabelDictionaries":
-        """Gather a (column_name, code, label) table; fails if a column has more than ``max_labels``.
-
-        One bounded collect: at most ``max_labels`` rows per column plus one
-        more are ever brought to the Spark driver.
-        """
-        n_columns = max(1, len(LABEL_COLUMNS))
-        rows = table.select("column_name", "code", "label").limit(max_labels * n_columns + 1).collect()
-        out: dict[str, list[tuple[int, str]]] = {}
-        for r in rows:
-            out.setdefault(r["column_name"], []).append((r["code"], r["label"]))
-        labels = {}
-        for name, items in out.items():
-            if len(items) > max_labels or len(rows) > max_labels * n_columns:
-                raise ValueError(f"column {name} has more than {max_labels} labels; it is not a dictionary column")
-            items.sort()
-            if [c for c, _ in items] != list(range(len(items))):
-                raise ValueError(f"dictionary of {name} has gaps in its codes")
-            labels[name] = tuple(label for _, label in items)
-        return cls(labels)
+    table: DataFrame
 
     @classmethod
     def fit(cls, restaurants: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> "LabelDictionaries":
-        d = cls.from_table(label_dictionary_table(restaurants, columns))
-        return cls({c: d.labels.get(c, ()) for c in columns})
+        return cls(label_dictionary_table(restaurants, columns))
+
+    def labels(self, column: str) -> DataFrame:
+        """(code, label) of one column."""
+        return self.table.where(F.col("column_name") == column).select("code", "label")
 
     def size(self, column: str) -> int:
-        return len(self.labels[column])
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, i, label) for c, labels in self.labels.items() for i, label in enumerate(labels)]
-        return spark.createDataFrame(rows, DICTIONARY_SCHEMA)
-
-    def encode(self, column: str, value: str | Column | None = None) -> Column:
-        """Code of the label in ``value`` (default: the column itself); null if unknown or null."""
-        v = F.col(column) if value is None else (F.col(value) if isinstance(value, str) else value)
-        labels = self.labels[column]
-        if not labels:
-            return F.lit(None).cast("int")
-        mapping = F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(i))])
-        return F.try_element_at(mapping, v).cast("int")
-
-    def decode(self, column: str, code: str | Column) -> Column:
-        """Label of a code; null if the code is null or out of range."""
-        c = F.col(code) if isinstance(code, str) else code
-        labels = self.labels[column]
-        if not labels:
-            return F.lit(None).cast("string")
-        arr = F.array(*[F.lit(label) for label in labels])
-        return F.when((c >= 0) & (c < len(labels)), F.try_element_at(arr, (c + 1).cast("int")))
-
-    def known(self, column: str, value: str | Column) -> Column:
-        """True when the value equals a label of the column's dictionary exactly."""
-        return self.encode(column, value).isNotNull()
-
-    def with_codes(self, df: DataFrame, columns: Iterable[str] = LABEL_COLUMNS) -> DataFrame:
-        """Add the ``*_encoded`` code column of each label column."""
-        return df.withColumns({CODE_COLUMNS[c]: self.encode(c) for c in columns})
+        return self.labels(column).count()
+
+    def encode(self, df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+        """``df`` with the code of each label column, named by ``codes``; null if the label is unknown or null."""
+        for column, name in codes.items():
+            entries = self.labels(column).select(F.col("label").alias("_label"), F.col("code").alias(name))
+            df = df.join(entries, F.col(column) == F.col("_label"), "left").drop("_label")
+        return df
+
+    def decode(self, df: DataFrame, column: str, labels: Mapping[str, str]) -> DataFrame:
+        """``df`` with the label of each code column, named by ``labels``; null if the code is unknown or null."""
+        for code, name in labels.items():
+            entries = self.labels(column).select(F.col("code").alias("_code"), F.col("label").alias(name))
+            df = df.join(entries, F.col(code) == F.col("_code"), "left").drop("_code")
+        return df
+
+    def unknown(self, values: DataFrame) -> DataFrame:
+        """The rows of (column_name, value, ...) whose value is null or not a label of that column."""
+        entries = self.table.select(F.col("column_name"), F.col("label").alias("value"))
+        return values.join(entries, ["column_name", "value"], "left_anti")
 
 
 def label_dictionaries(restaurants: DataFrame) -> DataFrame:

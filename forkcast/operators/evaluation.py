@@ -26,7 +26,7 @@ def most_common_classes(codes: DataFrame, code_col: str, k: int = 10) -> DataFra
 def most_common_test_areas(split: DataFrame, dicts: LabelDictionaries, k: int = 10) -> DataFrame:
     """(rank, area_code, area, n) over the hold-out rows."""
     top = most_common_classes(split.where(F.col("is_test")), "area_encoded", k)
-    return top.select("rank", F.col("code").alias("area_code"), dicts.decode("area", "code").alias("area"), "n")
+    return dicts.decode(top, "area", {"code": "area"}).select("rank", F.col("code").alias("area_code"), "area", "n")
 
 
 def confusion_matrix(predictions: DataFrame, classes: DataFrame, dicts: LabelDictionaries, target: str = "area") -> DataFrame:
@@ -44,11 +44,12 @@ def confusion_matrix(predictions: DataFrame, classes: DataFrame, dicts: LabelDic
     )
     counts = kept.groupBy("actual_code", "predicted_code").agg(F.count(F.lit(1)).alias("n"))
     out = grid.join(counts, ["actual_code", "predicted_code"], "left")
-    return out.select(
+    names = {"actual_code": f"actual_{target}", "predicted_code": f"predicted_{target}"}
+    return dicts.decode(out, target, names).select(
         F.col("actual_code").cast("int"),
-        dicts.decode(target, "actual_code").alias(f"actual_{target}"),
+        names["actual_code"],
         F.col("predicted_code").cast("int"),
-        dicts.decode(target, "predicted_code").alias(f"predicted_{target}"),
+        names["predicted_code"],
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 
@@ -86,9 +87,7 @@ def classification_report(predictions: DataFrame, dicts: LabelDictionaries, targ
         "f1",
         F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), F.lit(0.0)),
     )
-    classes = metrics.select(
-        dicts.decode(target, "code").alias("label"), "precision", "recall", "f1", "support"
-    )
+    classes = dicts.decode(metrics, target, {"code": "label"}).select("label", "precision", "recall", "f1", "support")
     totals = metrics.agg(
         F.sum("support").alias("n"),
         F.sum("correct").alias("correct"),

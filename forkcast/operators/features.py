@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkcast.functions.scalar import flag_to_int, is_delivered, min_max_scaled
-from forkcast.operators.encoding import LabelDictionaries
+from forkcast.operators.encoding import CODE_COLUMNS, LabelDictionaries
 from forkcast.operators.relational import attach_scalars, top_k
 
 MARKET_KEY = ["area", "cuisine_type"]
@@ -85,15 +85,28 @@ def delivered_orders(food_orders: DataFrame) -> DataFrame:
     return food_orders.where(is_delivered("order_status"))
 
 
-def restaurant_ratings(reviews: DataFrame) -> DataFrame:
-    """(restaurant_id, n_reviews, avg_rating) over all reviews, any order status."""
+def restaurant_rating_sums(reviews: DataFrame) -> DataFrame:
+    """Per restaurant, over all reviews: row count, rating sum and non-null rating count."""
     return (
         reviews.where(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id")
-        .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("overall_rating").alias("avg_rating"))
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum("overall_rating").alias("rating_sum"),
+            F.count("overall_rating").alias("rating_n"),
+        )
     )
 
 
+def mean_rating() -> F.Column:
+    return F.try_divide(F.col("rating_sum"), F.col("rating_n").cast("double"))
+
+
+def restaurant_ratings(reviews: DataFrame) -> DataFrame:
+    """(restaurant_id, n_reviews, avg_rating) over all reviews, any order status."""
+    return restaurant_rating_sums(reviews).select("restaurant_id", "n_reviews", mean_rating().alias("avg_rating"))
+
+
 def restaurant_order_stats(food_orders: DataFrame) -> DataFrame:
     """Per restaurant, over delivered orders: row count, amount sum and non-null amount count.
 
@@ -117,13 +130,13 @@ def restaurant_order_counts(food_orders: DataFrame) -> DataFrame:
     return restaurant_order_stats(food_orders).select("restaurant_id", "total_orders")
 
 
-def area_order_value_from_stats(order_stats: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """(area, n_orders, avg_order_value) from per-restaurant delivered-order stats."""
+def _area_values(base: DataFrame) -> DataFrame:
+    """(area, n_restaurants, n_orders, avg_order_value) from restaurants with their order sums."""
     return (
-        order_stats.join(restaurants.select("restaurant_id", "area"), "restaurant_id", "inner")
-        .where(F.col("area").isNotNull())
+        base.where(F.col("area").isNotNull())
         .groupBy("area")
         .agg(
+            F.count(F.lit(1)).alias("n_restaurants"),
             F.sum("total_orders").alias("n_orders"),
             F.try_divide(F.sum("amount_sum"), F.sum("amount_n").cast("double")).alias("avg_order_value"),
         )
@@ -132,21 +145,25 @@ def area_order_value_from_stats(order_stats: DataFrame, restaurants: DataFrame)
 
 def area_order_value(food_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Mean value of delivered orders per area name (same-named areas merge)."""
-    return area_order_value_from_stats(restaurant_order_stats(food_orders), restaurants)
-
-
-def _with_activity(restaurants: DataFrame, ratings: DataFrame, order_stats: DataFrame) -> DataFrame:
-    return (
-        restaurants.join(ratings.select("restaurant_id", "avg_rating"), "restaurant_id", "left")
-        .join(order_stats.select("restaurant_id", "total_orders"), "restaurant_id", "left")
-        .withColumn("avg_rating", F.coalesce(F.col("avg_rating"), F.lit(0.0)))
-        .withColumn("total_orders", F.coalesce(F.col("total_orders"), F.lit(0)).cast("long"))
+    ordered = restaurants.select("restaurant_id", "area").join(restaurant_order_stats(food_orders), "restaurant_id")
+    return _area_values(ordered).drop("n_restaurants")
+
+
+def with_activity(restaurants: DataFrame, rating_sums: DataFrame, order_stats: DataFrame) -> DataFrame:
+    """Restaurants with avg_rating and total_orders, both 0 when missing, and the sums of their order amounts."""
+    joined = restaurants.join(rating_sums, "restaurant_id", "left").join(order_stats, "restaurant_id", "left")
+    return joined.select(
+        *restaurants.columns,
+        F.coalesce(mean_rating(), F.lit(0.0)).alias("avg_rating"),
+        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+        "amount_sum",
+        "amount_n",
     )
 
 
 def restaurant_base(restaurants: DataFrame, food_orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Restaurants with avg_rating and total_orders attached, both 0 when missing."""
-    return _with_activity(restaurants, restaurant_ratings(reviews), restaurant_order_stats(food_orders))
+    """Restaurants with the sums of their orders and reviews."""
+    return with_activity(restaurants, restaurant_rating_sums(reviews), restaurant_order_stats(food_orders))
 
 
 def market_stats(base: DataFrame) -> DataFrame:
@@ -209,36 +226,23 @@ def master_features(
     Pass ``dictionaries`` to encode with stored dictionaries; by default they
     are fitted on ``restaurants``.
     """
-    return master_from_stats(
-        restaurants, restaurant_ratings(reviews), restaurant_order_stats(food_orders), dictionaries
-    )
+    base = restaurant_base(restaurants, food_orders, reviews)
+    return master_from_base(base, dictionaries or LabelDictionaries.fit(restaurants))
 
 
-def master_from_stats(
-    restaurants: DataFrame,
-    ratings: DataFrame,
-    order_stats: DataFrame,
-    dictionaries: LabelDictionaries | None = None,
-) -> DataFrame:
-    """Master from the per-restaurant review and delivered-order aggregates.
+def master_from_base(base: DataFrame, dictionaries: LabelDictionaries) -> DataFrame:
+    """Master from :func:`restaurant_base`.
 
-    The aggregates feed both the restaurant rows and the per-area order
-    values; a job that stores them first reads the order table only once.
+    Markets and areas are both summed up from ``base``; a job that stores it first
+    reads the order table only once, and Spark then knows that their tables are small.
     """
-    base = _with_activity(restaurants, ratings, order_stats)
-    markets = market_stats(base)
-    areas = area_order_value_from_stats(order_stats, restaurants).select("area", "avg_order_value")
-    joined = base.join(markets, MARKET_KEY, "left").join(areas, "area", "left")
-    fill = joined.agg(F.avg("avg_order_value").alias("_aov_fill"))
-    master = attach_scalars(joined, fill).withColumn(
-        "avg_order_value", F.coalesce(F.col("avg_order_value"), F.col("_aov_fill"))
-    )
-    master = master.withColumns(
-        {c: flag_to_int(c) for c in ("has_online_ordering", "has_table_booking", "is_active")}
-    )
-    dicts = dictionaries or LabelDictionaries.fit(restaurants)
-    master = dicts.with_codes(master)
-    return master.select(*MASTER_COLUMNS)
+    areas = _area_values(base)
+    valued = F.when(F.col("avg_order_value").isNotNull(), F.col("n_restaurants"))
+    fill = areas.agg(F.try_divide(F.sum(valued * F.col("avg_order_value")), F.sum(valued).cast("double")).alias("_aov_fill"))
+    joined = base.join(market_stats(base), MARKET_KEY, "left").join(areas.select("area", "avg_order_value"), "area", "left")
+    master = attach_scalars(joined, fill).withColumn("avg_order_value", F.coalesce("avg_order_value", "_aov_fill"))
+    master = master.withColumns({c: flag_to_int(c) for c in ("has_online_ordering", "has_table_booking", "is_active")})
+    return dictionaries.encode(master, CODE_COLUMNS).select(*MASTER_COLUMNS)
 
 
 def feature_table(master: DataFrame) -> DataFrame:

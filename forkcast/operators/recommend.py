@@ -26,7 +26,7 @@ from forkcast.functions.scalar import (
     opportunity_tier,
     yes_no_flag,
 )
-from forkcast.operators.encoding import LabelDictionaries
+from forkcast.operators.encoding import CODE_COLUMNS, LabelDictionaries
 from forkcast.operators.relational import attach_scalars
 
 # Market context features added to every request, in model order.
@@ -80,10 +80,8 @@ def location_request_features(
     requests: DataFrame, features: DataFrame, dicts: LabelDictionaries, ids: Sequence[str] = ("request_id",)
 ) -> DataFrame:
     """Location-model inputs for each request whose cuisine and type are known labels."""
-    coded = requests.withColumns(
+    coded = dicts.encode(requests, {c: CODE_COLUMNS[c] for c in ("cuisine_type", "restaurant_type")}).withColumns(
         {
-            "cuisine_encoded": dicts.encode("cuisine_type", "cuisine_type"),
-            "type_encoded": dicts.encode("restaurant_type", "restaurant_type"),
             "_price": F.col("avg_price_for_two").cast("double"),
             "has_online_ordering": yes_no_flag("online_ordering"),
             "has_table_booking": yes_no_flag("table_booking"),
@@ -109,13 +107,8 @@ def cuisine_request_features(
     The area's context is taken over its rows in any city, so a known area
     named with another city is still scored.
     """
-    coded = requests.withColumns(
-        {
-            "city_encoded": dicts.encode("city", "city"),
-            "area_encoded": dicts.encode("area", "area"),
-            "_price": F.col("budget").cast("double"),
-        }
-    ).where(F.col("city_encoded").isNotNull() & F.col("area_encoded").isNotNull())
+    coded = dicts.encode(requests, {c: CODE_COLUMNS[c] for c in ("city", "area")}).withColumn("_price", F.col("budget").cast("double"))
+    coded = coded.where(F.col("city_encoded").isNotNull() & F.col("area_encoded").isNotNull())
     out = _with_context(coded, features, "area", "area")
     return out.select(
         *ids,
@@ -133,16 +126,14 @@ def rejected_requests(
 
     ``fields`` pairs each request column with the dictionary it must match.
     """
-    checks = F.array(
+    values = F.array(
         *[
-            F.struct(F.lit(field).alias("field"), F.col(field).cast("string").alias("value"), dicts.known(column, field).alias("ok"))
+            F.struct(F.lit(field).alias("field"), F.lit(column).alias("column_name"), F.col(field).cast("string").alias("value"))
             for field, column in fields
         ]
     )
-    exploded = requests.select("request_id", F.explode(checks).alias("c"))
-    return exploded.where(~F.coalesce(F.col("c.ok"), F.lit(False))).select(
-        F.lit(kind).alias("request_kind"), "request_id", F.col("c.field").alias("field"), F.col("c.value").alias("value")
-    )
+    rejected = dicts.unknown(requests.select("request_id", F.explode(values).alias("v")).select("request_id", "v.*"))
+    return rejected.select(F.lit(kind).alias("request_kind"), "request_id", "field", "value")
 
 
 LOCATION_FIELDS = (("cuisine_type", "cuisine_type"), ("restaurant_type", "restaurant_type"))
@@ -169,10 +160,8 @@ def area_scorecard(features: DataFrame) -> DataFrame:
 
 def market_scorecard(features: DataFrame, dicts: LabelDictionaries, dish_catalog: DataFrame) -> DataFrame:
     """(area, cuisine_type, competition, gap, tier, dishes) for every area and cuisine label."""
-    spark = features.sparkSession
-    areas = dicts.to_table(spark).where(F.col("column_name") == "area").select(F.col("label").alias("area"))
-    cuisines = F.array(*[F.lit(c) for c in dicts.labels["cuisine_type"]]) if dicts.labels["cuisine_type"] else F.array().cast("array<string>")
-    pairs = areas.select("area", F.explode(cuisines).alias("cuisine_type"))
+    # Every pair is a row of the result.
+    pairs = dicts.labels("area").select(F.col("label").alias("area")).crossJoin(dicts.labels("cuisine_type").select(F.col("label").alias("cuisine_type")))
     per_market = (
         features.where(F.col("area").isNotNull() & F.col("cuisine_type").isNotNull())
         .groupBy("area", "cuisine_type")
@@ -237,13 +226,13 @@ def explode_top_k(scored: DataFrame, id_cols: Sequence[str], probabilities: str
 
 def attach_area_scorecard(top: DataFrame, dicts: LabelDictionaries, scorecard: DataFrame) -> DataFrame:
     """Decode area codes and attach each area's scorecard."""
-    named = top.withColumn("area", dicts.decode("area", "code"))
+    named = dicts.decode(top, "area", {"code": "area"})
     return named.join(scorecard, "area", "left")
 
 
 def attach_market_scorecard(top: DataFrame, dicts: LabelDictionaries, scorecard: DataFrame, area_col: str) -> DataFrame:
     """Decode cuisine codes and attach the (request area, cuisine) market scorecard."""
-    named = top.withColumn("cuisine_type", dicts.decode("cuisine_type", "code"))
+    named = dicts.decode(top, "cuisine_type", {"code": "cuisine_type"})
     card = scorecard.withColumnRenamed("area", "_card_area")
     return named.join(
         card, (F.col(area_col) == F.col("_card_area")) & (named["cuisine_type"] == card["cuisine_type"]), "left"

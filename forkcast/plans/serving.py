@@ -54,13 +54,8 @@ def _predictions(spark: SparkSession, data_dir: str, name: str) -> tuple[MarketS
 
 
 def _decoded(pred: DataFrame, dicts: LabelDictionaries, target: str, suffix: str) -> DataFrame:
-    return pred.select(
-        "restaurant_id",
-        "actual_code",
-        dicts.decode(target, "actual_code").alias(f"actual_{suffix}"),
-        "predicted_code",
-        dicts.decode(target, "predicted_code").alias(f"predicted_{suffix}"),
-    )
+    names = {"actual_code": f"actual_{suffix}", "predicted_code": f"predicted_{suffix}"}
+    return dicts.decode(pred, target, names).select("restaurant_id", *[x for pair in names.items() for x in pair])
 
 
 def run_train_location_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators.encoding import LabelDictionaries
+from forkcast.operators.encoding import label_dictionary_table
 from forkcast.operators.evaluation import accuracy
-from forkcast.operators.features import feature_table, master_from_stats, restaurant_order_stats, restaurant_ratings
+from forkcast.operators.features import feature_table, master_from_base, restaurant_base
 from forkcast.operators.relational import attach_scalars
 from forkcast.operators.models import (
     CUISINE,
@@ -65,21 +65,20 @@ def default_store(spark: SparkSession, data_dir: str) -> MarketStore:
 def build_master_store(spark: SparkSession, data_dir: str, store: MarketStore) -> DataFrame:
     """Build master from declared-schema reads and store it with the feature table and dictionaries."""
     restaurants = read_table(spark, data_dir, "restaurants")
-    food_orders = read_table(spark, data_dir, "food_orders")
-    reviews = read_table(spark, data_dir, "reviews")
-    dicts = LabelDictionaries.fit(restaurants)
-    # The per-restaurant aggregates are stored first: the order and review
-    # tables are then read exactly once, however many parts of master use them.
-    write_table(restaurant_order_stats(food_orders), f"{store.root}/stage/order_stats")
-    write_table(restaurant_ratings(reviews), f"{store.root}/stage/ratings")
-    order_stats = spark.read.parquet(f"{store.root}/stage/order_stats")
-    ratings = spark.read.parquet(f"{store.root}/stage/ratings")
-    if order_stats.join(restaurants, "restaurant_id", "left_semi").isEmpty():
+    base = restaurant_base(restaurants, read_table(spark, data_dir, "food_orders"), read_table(spark, data_dir, "reviews"))
+    base_path = f"{store.root}/stage/base"
+    # Restaurants with their sums are stored first: the order and review tables are
+    # then read exactly once, however many parts of master use them.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        written = [pool.submit(write_table, base, base_path), pool.submit(write_table, label_dictionary_table(restaurants), store.dictionaries_path)]
+        for done in written:
+            done.result()
+    base = spark.read.parquet(base_path)
+    if base.where("total_orders > 0").isEmpty():
         raise NoDeliveredOrdersError("no delivered order matches a restaurant; order values cannot be computed")
-    write_table(master_from_stats(restaurants, ratings, order_stats, dicts), store.master_path)
+    write_table(master_from_base(base, store.dictionaries(spark)), store.master_path)
     master = spark.read.parquet(store.master_path)
     write_table(feature_table(master), store.feature_table_path)
-    write_table(dicts.to_table(spark), store.dictionaries_path)
     store.mark_complete(spark, "master")
     return master
 

@@ -130,6 +130,12 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_base(spark), "forkcast", _tag(data_dir), RUN_ID, *parts])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that equal places have equal names."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whichever file system holds it."""
     jvm = spark._jvm

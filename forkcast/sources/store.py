@@ -14,7 +14,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.operators.encoding import LabelDictionaries
-from forkcast.session import modification_time, path_exists, write_marker
+from forkcast.session import modification_time, path_exists, qualified, write_marker
 from forkcast.sources.output import save_model
 
 
@@ -23,6 +23,11 @@ from forkcast.sources.output import save_model
 _LOADED: dict[tuple[str, int], RandomForestClassificationModel] = {}
 
 
+def _version(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A stored forest's full path, however it was given, and when it was saved."""
+    return qualified(spark, path), modification_time(spark, f"{path}/metadata")
+
+
 class MissingArtifactError(RuntimeError):
     """A stored table or model that a job needs is missing or unreadable."""
 
@@ -70,21 +75,21 @@ class MarketStore:
         return self._read(spark, self.feature_table_path, "feature table")
 
     def dictionaries(self, spark: SparkSession) -> LabelDictionaries:
-        return LabelDictionaries.from_table(self._read(spark, self.dictionaries_path, "label dictionaries"))
+        return LabelDictionaries(self._read(spark, self.dictionaries_path, "label dictionaries"))
 
     # -- models -------------------------------------------------------------
     def save_model(self, spark: SparkSession, name: str, model: RandomForestClassificationModel) -> None:
         """Save a forest; later loads in this process reuse the saved object."""
         path = self.model_path(name)
         save_model(model, path)
-        _LOADED[(path, modification_time(spark, f"{path}/metadata"))] = model
+        _LOADED[_version(spark, path)] = model
 
     def load_model(self, spark: SparkSession, name: str, fresh: bool = False) -> RandomForestClassificationModel:
         """Load a stored forest; ``fresh`` always reads it back from storage."""
         path = self.model_path(name)
         if not path_exists(spark, path):
             raise MissingArtifactError(f"stored {name} model not found at {path}; run the training job first")
-        key = (path, modification_time(spark, f"{path}/metadata"))
+        key = _version(spark, path)
         if fresh or key not in _LOADED:
             try:
                 _LOADED[key] = RandomForestClassificationModel.load(path)

@@ -24,6 +24,10 @@ def store(spark, small):
     return training.ensure_models(spark, small)
 
 
+def names(dicts: LabelDictionaries, column: str) -> dict[int, str]:
+    return {r["code"]: r["label"] for r in dicts.labels(column).collect()}
+
+
 def test_split_is_exact_disjoint_and_order_free(spark, small):
     master = training.ensure_master_store(spark, small).master(spark)
     a = models.split_table(models.train_test_split(master)).collect()
@@ -57,10 +61,10 @@ def test_probabilities_cover_the_full_dictionary_and_sum_to_one(spark, small, st
 
 
 def test_predictions_decode_to_dictionary_labels(spark, small, store):
-    dicts = store.dictionaries(spark)
+    cuisines = names(store.dictionaries(spark), "cuisine_type")
     for r in serving.run_train_cuisine_model(spark, small).collect():
-        assert dicts.labels["cuisine_type"][r["predicted_code"]] == r["predicted_cuisine"]
-        assert dicts.labels["cuisine_type"][r["actual_code"]] == r["actual_cuisine"]
+        assert cuisines[r["predicted_code"]] == r["predicted_cuisine"]
+        assert cuisines[r["actual_code"]] == r["actual_cuisine"]
 
 
 def test_feature_importances_sum_to_one(spark, small, store):
@@ -94,7 +98,7 @@ def test_confusion_grid_and_report(spark, small, store):
 
 
 def test_recommendations_are_ranked_per_request(spark, small, store):
-    dicts = store.dictionaries(spark)
+    areas, cuisines = (names(store.dictionaries(spark), c) for c in ("area", "cuisine_type"))
     rows = serving.run_recommend_locations(spark, small).collect()
     by_req: dict[int, list] = {}
     for r in rows:
@@ -102,11 +106,11 @@ def test_recommendations_are_ranked_per_request(spark, small, store):
     assert by_req
     for recs in by_req.values():
         recs.sort(key=lambda r: r["rank"])
-        assert [r["rank"] for r in recs] == list(range(1, min(5, dicts.size("area")) + 1))
+        assert [r["rank"] for r in recs] == list(range(1, min(5, len(areas)) + 1))
         assert all(a["confidence_pct"] >= b["confidence_pct"] for a, b in zip(recs, recs[1:]))
-        assert all(r["area"] in dicts.labels["area"] and r["tier"] for r in recs)
+        assert all(r["area"] in areas.values() and r["tier"] for r in recs)
     cuis = serving.run_recommend_cuisines(spark, small).collect()
-    assert all(r["cuisine_type"] in dicts.labels["cuisine_type"] and r["dishes"] for r in cuis)
+    assert all(r["cuisine_type"] in cuisines.values() and r["dishes"] for r in cuis)
 
 
 def test_missing_model_stops_serving_with_clear_error(spark, tmp_path):
@@ -132,9 +136,9 @@ def test_separable_problem_is_learned_and_absent_class_keeps_its_slot(spark):
         assert len(r["probabilities"]) == 3
         assert r["probabilities"][1] == 0.0
         assert r["predicted_code"] == r["area_encoded"]
-    dicts = LabelDictionaries({"area": ("a", "b", "c")})
-    names = spark.createDataFrame([(0,), (2,)], "c int").select(dicts.decode("area", "c").alias("n")).collect()
-    assert [r["n"] for r in names] == ["a", "c"]
+    dicts = LabelDictionaries.fit(spark.createDataFrame([("b",), ("c",), ("a",)], "area string"), ["area"])
+    decoded = dicts.decode(spark.createDataFrame([(0,), (2,), (3,), (None,)], "c int"), "area", {"c": "n"}).collect()
+    assert {r["c"]: r["n"] for r in decoded} == {0: "a", 2: "c", 3: None, None: None}
 
 
 def test_many_classes_fit(spark):
@@ -151,13 +155,48 @@ def test_recommendations_equal_a_brute_force_ranking(spark, small, store):
     features = store.feature_table(spark)
     inputs = recommend.location_request_features(read_table(spark, small, "location_requests"), features, dicts)
     scored = models.class_probabilities(store.load_model(spark, "location"), inputs, models.LOCATION, keep=("request_id",)).collect()
+    areas = names(dicts, "area")
     cards = {r["area"]: r for r in recommend.area_scorecard(features).collect()}
     want = set()
     for r in scored:
         order = sorted(range(len(r["probabilities"])), key=lambda c: (-r["probabilities"][c], -c))[:5]
         for rank, code in enumerate(order, start=1):
-            area = dicts.labels["area"][code]
+            area = areas[code]
             card = cards.get(area)
             want.add((r["request_id"], rank, area, r["probabilities"][code] * 100.0, card["area_city"] if card else None, card["tier"] if card else None))
     got = {(r["request_id"], r["rank"], r["area"], r["confidence_pct"], r["area_city"], r["tier"]) for r in serving.run_recommend_locations(spark, small).collect()}
     assert got == want
+
+
+def test_cuisine_recommendations_equal_a_brute_force_ranking(spark, small, store):
+    from forkcast.operators import recommend
+    from forkcast.sources.tables import read_table
+
+    dicts, features = store.dictionaries(spark), store.feature_table(spark)
+    requests = read_table(spark, small, "cuisine_requests")
+    inputs = recommend.cuisine_request_features(requests, features, dicts, ids=("request_id", "area"))
+    inputs = recommend.with_full_context(inputs, features)
+    scored = models.class_probabilities(store.load_model(spark, "cuisine"), inputs, models.CUISINE, keep=("request_id", "area")).collect()
+    markets = {(r["area"], r["cuisine_type"]): r["demand_supply_gap"] for r in features.collect()}
+    dishes = {r["cuisine_type"]: r["dishes"] for r in read_table(spark, small, "dish_catalog").collect()}
+    cuisines, want = names(dicts, "cuisine_type"), set()
+    for r in scored:
+        order = sorted(range(len(r["probabilities"])), key=lambda c: (-r["probabilities"][c], -c))[:5]
+        for rank, code in enumerate(order, start=1):
+            gap = markets.get((r["area"], cuisines[code])) or 0.0
+            want.add((r["request_id"], rank, cuisines[code], r["probabilities"][code] * 100.0, round(gap, 9), dishes.get(cuisines[code], "Various dishes")))
+    rows = serving.run_recommend_cuisines(spark, small).collect()
+    assert want and {(r["request_id"], r["rank"], r["cuisine_type"], r["confidence_pct"], round(r["gap"], 9), r["dishes"]) for r in rows} == want
+
+
+def test_comparison_states_the_share_of_right_predictions(spark, small, store):
+    got = {r["model"]: r["accuracy_pct"] for r in serving.run_model_comparison(spark, small).collect()}
+    for name, rows in (("location", serving.run_train_location_model(spark, small)), ("cuisine", serving.run_train_cuisine_model(spark, small))):
+        right = [r["actual_code"] == r["predicted_code"] for r in rows.collect()]
+        assert got.pop(name) == pytest.approx(100 * sum(right) / len(right))
+    assert not got
+
+
+def test_forests_are_loaded_once_however_the_path_is_written(spark, store):
+    path = store.root.removeprefix("file:")
+    assert type(store)(path).load_model(spark, "cuisine") is type(store)(f"file:{path}").load_model(spark, "cuisine")
