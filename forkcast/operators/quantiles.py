@@ -1,88 +1,80 @@
-"""Exact quantiles by linear interpolation, computed with one distributed sort.
+"""Exact quantiles by linear interpolation, without sorting or shuffling the whole column.
 
-The q-quantile of n sorted values (numbered from 0) lies at position
-q * (n - 1), between the two neighbouring values in proportion.  Finding the
-values at given positions needs global ranks.  Instead of gathering a column
-into one task, values are first counted per distinct value (so a value that
-fills a third of the column is a single row), range-partitioned across the
-cluster and checkpointed; per-partition totals then give each partition's
-rank offset, and only the rows holding a wanted rank are kept.
+The q-quantile of n sorted values (numbered from 0) lies at position q * (n - 1),
+between the two neighbouring values in proportion.  A sketch of the column first brackets
+each quantile; its rank error has a proven bound, and the bracket is wider than that.  One
+more pass counts the values below the bracket and keeps only the different values
+within it, which are then ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.session import checkpoint_base
 
+# The sketch's ranks are off by one part in so many at most.
+ACCURACY = 5000
+# The brackets of so many groups are small enough to send to every task; those of more are joined by a shuffle.
+FEW_GROUPS = 10_000
+# Half the width of a bracket, as a share of the column: the sketch's error twice over.
+MARGIN = 2.0 / ACCURACY
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    partitions: int | None = None,
-) -> DataFrame:
+
+def _brackets(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """(keys, at0, least0, most0, ...): the position of each quantile and bounds of the values there."""
+    cuts = [min(max(p + side * MARGIN, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketched = values.groupBy(*keys).agg(
+        F.count("_v").alias("n"), F.min("_v").alias("least"), F.max("_v").alias("most"), F.percentile_approx("_v", cuts, ACCURACY).alias("cuts")
+    )
+    found = []
+    for i, p in enumerate(probs):
+        # In a short column, or near an end, rounded ranks may pass a cut: the bracket then reaches to the end.
+        least = F.when((F.col("n") < ACCURACY) | F.lit(p <= 2 * MARGIN), F.col("least")).otherwise(F.col("cuts")[2 * i])
+        most = F.when((F.col("n") < ACCURACY) | F.lit(p >= 1 - 2 * MARGIN), F.col("most")).otherwise(F.col("cuts")[2 * i + 1])
+        found += [(F.lit(float(p)) * (F.col("n") - 1)).alias(f"at{i}"), least.alias(f"least{i}"), most.alias(f"most{i}")]
+    return sketched.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], *found)
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
     """Per group of ``keys``: one row with ``q0..q{m-1}`` for the ``m`` probabilities.
 
-    Null values are ignored; a group without values is absent.
+    Null values are ignored; a group without values is absent.  The values within the
+    brackets are ranked in ``partitions`` parts.
     """
-    spark = df.sparkSession
-    checkpoint_base(spark)
-    keys = list(keys)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = (
-        df.select(*keys, F.col(value).cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    ranged = counted.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    keys, each = list(keys), range(len(probs))
+    checkpoint_base(df.sparkSession)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    brackets = _brackets(values, keys, probs).checkpoint()
+    if brackets.count() <= FEW_GROUPS:
+        brackets = F.broadcast(brackets)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(keys)], F.lit(True))
 
-    running = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumn("_cum", F.sum("_cnt").over(running))
+    # The bounds cut the column into stretches; between brackets a stretch is counted as a whole.
+    v = F.col("_v")
+    inside = reduce(or_, [(v >= F.col(f"least{i}")) & (v <= F.col(f"most{i}")) for i in each])
+    stretch = reduce(add, [(v >= F.col(f"least{i}")).cast("int") + (v > F.col(f"most{i}")).cast("int") for i in each])
+    cut = values.join(brackets, same).select(*keys, stretch.alias("_s"), F.when(inside, v).alias("_v"))
+    counted = cut.groupBy(*keys, "_s", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
-    parts = ranged.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_part"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_offset", F.coalesce(F.sum("_part").over(before), F.lit(0))).withColumn(
-        "_n", F.sum("_part").over(Window.partitionBy(*keys))
-    )
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counted.repartitionByRange(parts, *keys, "_s", "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_sum")).withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    before = before.select(*[F.col(k).alias(f"_b{j}") for j, k in enumerate(keys)], F.col("_part").alias("_of"), "_before")
+    here = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_b{j}")) for j, k in enumerate(keys)], F.col("_part") == F.col("_of"))
+    running = Window.partitionBy("_part", *keys).orderBy("_s", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.withColumn("_upto", F.sum("_n").over(running)).join(before, here).join(brackets, same)
+    end = F.col("_before") + F.col("_upto")
 
-    wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    targets = (
-        parts.select(*keys, "_n")
-        .distinct()
-        .select(*keys, "_n", F.explode(wanted).alias("t"))
-        .select(*keys, F.col("t.i").alias("_i"), (F.col("t.p") * (F.col("_n") - 1)).alias("_pos"))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    ranks = targets.select(*keys, "_i", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("r")),
-                                                           F.struct(F.lit(1).alias("side"), F.col("_hi").alias("r")))).alias("x"))
-    ranks = ranks.select(*keys, "_i", F.col("x.side").alias("_side"), F.col("x.r").alias("_r"))
+    def ranked(rank: F.Column) -> F.Column:
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_n")), F.col("_v")))
 
-    tagged = within.join(F.broadcast(parts.select("_pid", *keys, "_offset")), ["_pid", *keys])
-    tagged = tagged.withColumn("_end", F.col("_offset") + F.col("_cum")).withColumn("_start", F.col("_end") - F.col("_cnt"))
-    cond = [tagged[k].eqNullSafe(F.col("rk_" + k)) for k in keys] + [
-        F.col("_r") >= F.col("_start"),
-        F.col("_r") < F.col("_end"),
-    ]
-    renamed = ranks.select(*[F.col(k).alias("rk_" + k) for k in keys], "_i", "_side", "_r")
-    hits = tagged.join(F.broadcast(renamed), cond).select(
-        *[F.col("rk_" + k).alias(k) for k in keys], "_i", "_side", "_v"
-    )
-    sides = hits.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"),
-    )
-    q = sides.join(targets.select(*keys, "_i", "_frac"), [*keys, "_i"]).select(
-        *keys, "_i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_q")
-    )
-    return q.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
-    )
+    sides = [ranked(side(f"at{i}")).alias(f"{side.__name__}{i}") for i in each for side in (F.floor, F.ceil)]
+    found = placed.groupBy(*keys).agg(*sides, *[F.first(f"at{i}").alias(f"at{i}") for i in each])
+    return found.select(*keys, *[(F.col(f"floor{i}") + (F.col(f"ceil{i}") - F.col(f"floor{i}")) * (F.col(f"at{i}") % 1)).alias(f"q{i}") for i in each])

@@ -118,6 +118,18 @@ def test_exact_quantiles_with_a_hot_value(spark):
     assert (q["q0"], q["q1"], q["q2"]) == pytest.approx(tuple(np.quantile(vals, [0.1, 0.5, 0.9])))
 
 
+def test_exact_quantiles_of_long_columns(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    columns = {"ids": np.arange(40_000) * 7.0, "skewed": np.floor(rng.exponential(3, 30_000)), "wide": rng.normal(0, 1e9, 20_001), None: np.full(9_000, -2.0)}
+    probs = [0.0, 0.0003, 0.25, 0.5, 0.75, 0.999, 1.0]
+    df = spark.createDataFrame([(k, float(v)) for k, values in columns.items() for v in rng.permutation(values)], "k string, v double")
+    for row in exact_quantiles(df, ["k"], "v", probs).collect():
+        assert row[1:] == pytest.approx(tuple(np.quantile(columns.pop(row["k"]), probs)))
+    assert not columns
+
+
 def test_duplicate_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "x")], "a long, b string")
     r = profiling.duplicate_rows({"t": df}).first()
