@@ -15,6 +15,9 @@ DELIVERED = "Delivered"
 # Texts that an export writes for a missing value; they become null on typed reads.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "#N/A")
 
+# How dates are written unless a job is told otherwise.
+ISO_DATE = "yyyy-MM-dd"
+
 # Tier labels of the area scorecard and of the market scorecard, best first.
 AREA_TIERS = ("Strong Opportunity", "Moderate Opportunity", "High Competition")
 MARKET_TIERS = ("High Demand, Low Competition", "Moderate Opportunity", "Saturated Market")
@@ -67,18 +70,17 @@ def null_tokens(c: str | Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Co
     return F.when(cc.isin(*tokens), F.lit(None).cast("string")).otherwise(cc)
 
 
-def is_iso_date_text(c: str | Column) -> Column:
-    """True when the text is exactly ``yyyy-MM-dd`` and names a real calendar day."""
-    cc = col_of(c)
-    return cc.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(cc, "yyyy-MM-dd").isNotNull()
+def is_date_text(c: str | Column, date_format: str = ISO_DATE) -> Column:
+    """True when the text names a real calendar day exactly as ``date_format`` writes it."""
+    return F.coalesce(F.date_format(F.try_to_date(col_of(c), date_format), date_format) == col_of(c), F.lit(False))
 
 
-def parse_iso_date(c: str | Column, column_name: str) -> Column:
-    """Parse ``yyyy-MM-dd`` text to a date; null stays null, anything else fails the job."""
+def parse_date(c: str | Column, column_name: str, date_format: str = ISO_DATE) -> Column:
+    """Parse date text; null stays null, text in any other form than ``date_format`` fails the job."""
     cc = col_of(c)
     return (
         F.when(cc.isNull(), F.lit(None).cast("date"))
-        .when(is_iso_date_text(cc), F.to_date(cc, "yyyy-MM-dd"))
+        .when(is_date_text(cc, date_format), F.try_to_date(cc, date_format))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"malformed date in column {column_name}: '"), cc, F.lit("'"))).cast("date")
         )

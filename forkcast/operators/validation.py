@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.functions.scalar import is_iso_date_text
+from forkcast.functions.scalar import is_date_text
 
 # Fields a restaurant needs to be used in training.
 TRAINING_FIELDS = ("cuisine_type", "restaurant_type", "avg_price_for_two", "has_online_ordering", "has_table_booking")
@@ -84,7 +84,7 @@ def offending_rows(
             _when(F.col("_badc"), "unknown_customer"),
             _when(F.col("restaurant_id").isNull(), "missing_restaurant"),
             _when(F.col("_badr"), "unknown_restaurant"),
-            _when(~F.coalesce(is_iso_date_text(F.col("order_date")), F.lit(False)), "bad_date"),
+            _when(~F.coalesce(is_date_text(F.col("order_date")), F.lit(False)), "bad_date"),
         ],
     )
 

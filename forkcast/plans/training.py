@@ -33,7 +33,7 @@ from forkcast.operators.models import (
 from forkcast.session import files_version, folders_with, new_id, work_dir
 from forkcast.sources.output import write_table
 from forkcast.sources.store import MarketStore
-from forkcast.sources.tables import read_table, table_path
+from forkcast.sources.tables import read_table, stored_path
 
 
 class NoDeliveredOrdersError(RuntimeError):
@@ -50,7 +50,7 @@ STORE_SOURCES = ("restaurants", "food_orders", "reviews")
 
 def _versioned(spark: SparkSession, data_dir: str) -> str:
     """Folder name of the stores made from the tables as they are now."""
-    return "store-" + files_version(spark, [table_path(data_dir, name) for name in STORE_SOURCES])
+    return "store-" + files_version(spark, [stored_path(spark, data_dir, name) for name in STORE_SOURCES])
 
 
 def default_store(spark: SparkSession, data_dir: str) -> MarketStore:

@@ -5,8 +5,8 @@ it holds a comma, a double quote, a line break or leading or trailing
 whitespace, or is the empty string; inner quotes are doubled; null is an
 empty unquoted field.  Spark's CSV writer cannot quote a field only for its
 surrounding spaces, so fields are encoded with built-in string expressions
-and the lines written as text; a small per-partition step puts the header
-line at the top of every file, as CSV readers expect.
+and the lines written as text, with the header line before the first row of
+every file, as CSV readers expect.
 
 Reading uses a declared schema, doubled-quote escapes and multi-line records,
 and tells a null (unquoted empty field) from an empty string (``""``).
@@ -14,9 +14,6 @@ and tells a null (unquoted empty field) from an empty string (``""``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,19 +39,16 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
 
 
-def _header_first(header: str):
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    return add
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files, each starting with the header line."""
-    header = ",".join(_header_name(c) for c in df.columns)
-    lines = csv_lines(df).mapInPandas(_header_first(header), "value string")
-    write_table(lines, path, fmt="text")
+    header = F.lit(",".join(_header_name(c) for c in df.columns))
+    if df.isEmpty():
+        write_table(df.sparkSession.range(1, numPartitions=1).select(header.alias("value")), path, fmt="text")
+        return
+    # The lower 33 bits of these ids number the rows of a partition, and each partition becomes a file.
+    numbered = csv_lines(df).withColumn("first", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0)
+    lines = F.when(F.col("first"), F.array(header, "value")).otherwise(F.array("value"))
+    write_table(numbered.select(F.explode(lines).alias("value")), path, fmt="text")
 
 
 def _header_name(name: str) -> str:

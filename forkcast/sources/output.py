@@ -52,13 +52,19 @@ def publish(df: DataFrame, folder: str) -> str:
     return path
 
 
-def latest_published(spark: SparkSession, folder: str) -> DataFrame:
-    """What was last published under ``folder``; a write that broke off doesn't count."""
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """Folders completely published under ``folder`` (which may hold wildcards), latest last."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/run=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted((status.getPath().getParent().toString() for status in found), key=lambda path: path.rpartition("/")[2])
+
+
+def latest_published(spark: SparkSession, folder: str) -> DataFrame:
+    """What was last published under ``folder``; a write that broke off doesn't count."""
+    found = published(spark, folder)
     if not found:
         raise FileNotFoundError(f"nothing has been published under {folder}")
-    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+    return spark.read.parquet(found[-1])
 
 
 def save_model(model, path: str) -> None:

@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forkcast.session import path_exists
+from forkcast.sources.csv_io import read_csv_source
+
 RESTAURANTS = T.StructType(
     [
         T.StructField("restaurant_id", T.LongType()),
@@ -106,9 +109,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` lies: as Parquet or, if only that exists, as ``<name>.csv``."""
+    parquet, csv = table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}.csv"
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema, from Parquet or from a CSV export."""
+    path = stored_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv_source(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkcast.functions.scalar import parse_iso_date
+from forkcast.functions.scalar import parse_date
 from forkcast.operators import recommend
 from forkcast.plans import serving
 from forkcast.session import RUN_ID, path_exists
@@ -116,7 +116,7 @@ def monthly_orders_stream(
     (``table``).  A malformed date fails the stream, naming the column.
     """
     orders = file_stream(spark, source, FOOD_ORDERS, file_glob, files_per_batch)
-    dated = null_missing_tokens(orders.select("order_date")).select(parse_iso_date(F.col("order_date"), "order_date").alias("d"))
+    dated = null_missing_tokens(orders.select("order_date")).select(parse_date(F.col("order_date"), "order_date").alias("d"))
     counts = dated.where(F.col("d").isNotNull()).groupBy(year_month("d").alias("year_month")).agg(F.count(F.lit(1)).alias("n"))
     table = f"{out_dir}/table"
     _run(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(table)), f"{out_dir}/state", once)

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from forkcast.plans import export, markets, profiling, quality, reports, serving, streams
+from forkcast.plans import demand, export, markets, profiling, quality, reports, serving, streams
 from forkcast.reference_sql import names, reference_sql
 
 from .oracle import assert_matches
 
-MODULES = (markets, profiling, reports, serving, quality, export, streams)
+MODULES = (demand, markets, profiling, reports, serving, quality, export, streams)
 
 
 def job_of(name: str):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from forkcast.operators import models, reports
+from forkcast.operators import features, models, reports
 from forkcast.plans import serving, streams
+from forkcast.plans.refresh import add_delivery, current_master, market_moves
 from forkcast.sources.output import latest_published, publish, write_table
 from forkcast.sources.tables import RESTAURANTS, read_table
 
@@ -63,3 +64,29 @@ def test_training_rows_are_bounded_by_a_repeatable_draw(spark):
     assert 4_500 < drawn.count() < 5_500
     assert drawn.exceptAll(models.training_sample(rows.repartition(7), spec, 20_000)).isEmpty()
     assert models.training_sample(rows, models.LOCATION, 20_000) is rows
+
+
+def test_master_follows_deliveries(spark, sf0001, tmp_path):
+    restaurants, orders, reviews = (read_table(spark, sf0001, name) for name in ("restaurants", "food_orders", "reviews"))
+    folder, parts = str(tmp_path / "refresh"), {name: F.pmod(F.xxhash64("order_id"), F.lit(3)) == k for k, name in enumerate("abc")}
+
+    def handed_in(name: str):
+        return add_delivery(spark, folder, name, restaurants, orders.where(parts[name]), reviews.where(parts[name]))
+
+    def rows(master):
+        # Sums are added in another order, so doubles agree but for rounding.
+        return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in master.collect())
+
+    first = handed_in("a")
+    assert rows(first) == rows(features.master_features(restaurants, orders.where(parts["a"]), reviews.where(parts["a"])))
+    handed_in("b")
+    last = handed_in("c")
+    assert rows(last) == rows(features.master_features(restaurants, orders, reviews))
+    handed_in("b")  # handed in again
+    assert rows(current_master(spark, folder)) == rows(last)
+    moves = market_moves(first, last).collect()
+    late = orders.where(~parts["a"] & (F.col("order_status") == "Delivered"))
+    known = restaurants.where(F.col("area").isNotNull() & F.col("cuisine_type").isNotNull())
+    assert sum(r["orders_added"] for r in moves) == late.join(known, "restaurant_id").count()
+    gaps = {(r["area"], r["cuisine_type"]): r["demand_supply_gap"] for r in features.market_competition(restaurants, orders, reviews).collect()}
+    assert {(r["area"], r["cuisine_type"]): r["gap_after"] for r in moves} == pytest.approx(gaps)
