@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkcast.llm.storage import read_corpus
@@ -28,6 +28,11 @@ def words(text: str) -> Counter[str]:
     found: Counter[str] = Counter()
     for part in slices(text):
         found.update(_LETTERS.findall(part.lower()))
+    # The pattern also takes number signs such as circled digits and fractions.
+    for word in [word for word in found if not word.isalpha()]:
+        n = found.pop(word)
+        for run in "".join(c if c.isalpha() else " " for c in word).split():
+            found[run] += n
     return found
 
 
@@ -103,16 +108,27 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _share(counts: dict[str, int], total: int) -> dict[str, float]:
+    """Share of each language's documents to read, so that small languages are read whole and the others give equally many."""
+    shares, left = {}, total
+    for done, (lang, n) in enumerate(sorted(counts.items(), key=lambda item: (item[1], item[0]))):
+        taken = min(n, max(1, left // (len(counts) - done)))
+        shares[lang], left = taken / n, left - taken
+    return shares
+
+
 def learn_languages(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = KNOWN_WORDS) -> LanguageModel:
     """Learn from (doc_id, text, lang) rows with a language.
 
-    About ``max_docs`` documents at most are read, drawn by a hash of their id; their
-    words are counted on the cluster and the ``max_words`` most frequent ones are kept.
+    About ``max_docs`` documents at most are read, drawn by a hash of their id, and so many
+    words at most are kept; each language has its part of both, however rare it is.
     """
     docs = docs.filter("lang is not null and text is not null")
-    total = docs.count()
-    if total > max_docs:
-        docs = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * max_docs / total))
+    shares = _share({row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}, max_docs)
+    if not shares:
+        return build_model({})
+    drawn = F.broadcast(docs.sparkSession.createDataFrame(list(shares.items()), "lang string, share double"))
+    docs = docs.join(drawn, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +139,9 @@ def learn_languages(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_words: i
                 yield pa.record_batch([pa.array([lang] * len(by), pa.string()), pa.array(by.keys(), pa.string()), pa.array(by.values(), pa.int64())], ["lang", "word", "n"])
 
     counts = docs.select("text", "lang").mapInArrow(counted, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    by_word = counts.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.sort_array(F.collect_list(F.struct("lang", "n")))).alias("by"))
-    kept = by_word.orderBy(F.desc("total"), "word").limit(max_words).select("word", "by").toPandas()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    by_word = counts.withColumn("place", place).groupBy("word").agg(F.min("place").alias("place"), F.map_from_entries(F.sort_array(F.collect_list(F.struct("lang", "n")))).alias("by"))
+    kept = by_word.filter(F.col("place") <= max(1, max_words // len(shares))).select("word", "by").orderBy("word").toPandas()
     return build_model(dict(zip(kept["word"], kept["by"].map(dict), strict=True)))
 
 

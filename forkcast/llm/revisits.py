@@ -43,6 +43,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``missing`` without an earlier full response.  Headers and body come with the first and
     third.  Of responses at the same time the larger record_id counts as later; one at the
     time of the revisit is not earlier.  Records without URL or time resolve to nothing.
+    Rows that share a record_id are copies: each revisit row gives one row, each response counts once.
 
     Records are searched by URL and day first, then days by URL, so that even one address
     with a large part of all records is shared out.
@@ -60,8 +61,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("last_before", F.max("last").over(earlier_days)).select("page", "day", "last_before")
     found = same_day.join(days, ["page", "day"], "left").select("record_id", F.coalesce("found", "last_before")["record_id"].alias("response_id"))
+    found = found.groupBy("record_id").agg(F.max("response_id").alias("response_id"))
     revisits = records.filter("status = 304").select("record_id", "url", "crawled", F.col("headers").alias("own")).join(found, "record_id", "left")
-    responses = records.filter(full).select(F.col("record_id").alias("response_id"), F.col("headers").alias("first"), "body")
+    responses = records.filter(full).select(F.col("record_id").alias("response_id"), F.col("headers").alias("first"), "body").dropDuplicates(["response_id"])
     joined = revisits.join(responses, "response_id", "left").withColumns({"own": F.coalesce("own", F.create_map().cast("map<string,string>")), "first": F.coalesce("first", F.create_map().cast("map<string,string>"))})
     tags, dates = (_tag(F.col("own")), _tag(F.col("first"))), (_header(F.col("own"), "last-modified"), _header(F.col("first"), "last-modified"))
     agree = F.coalesce(tags[0] == tags[1], dates[0] == dates[1])

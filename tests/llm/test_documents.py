@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta
 from zlib import crc32
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from forkcast.llm import neighbours
@@ -20,7 +22,7 @@ from forkcast.llm.mixing import mixed_documents, mixed_sizes
 from forkcast.llm.neighbours import nearest_vectors
 from forkcast.llm.quality import quality_scores
 from forkcast.llm.revisits import canonical_url, resolve_revisits
-from forkcast.llm.simhash import first_of_groups, near_duplicate_groups
+from forkcast.llm.simhash import fingerprint, first_of_groups, near_duplicate_groups
 from forkcast.llm.token_files import WordEncoder, token_file_index
 
 
@@ -43,6 +45,16 @@ def test_simhash_groups_against_all_pairs(spark, sf001):
     assert (groups == rows["component_id"]).all()
 
 
+def test_fingerprints_by_counting_bits():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(["Ab", "c", "É", "d9"], n)) for n in (0, 1, 2, 3, 4, 9, 60)]
+    for text in [*texts, "A\tB\x0b\n c ", "x " * 600_000]:
+        own = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        hashes = [xxh64_intdigest(" ".join(own[i : i + 3]), 42) for i in range(max(1, len(own) - 2))] if own else []
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert fingerprint(text.encode(), 3) % 2**64 == bits
+
+
 def test_simhash_of_odd_documents(odd_docs, no_docs):
     rows = near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
@@ -166,6 +178,14 @@ def test_short_lists_still_give_all_neighbours(spark, sf001, monkeypatch):
     assert [r["count"] for r in found] == [5] * vectors.count()
 
 
+def test_repeated_crawl_records_do_not_multiply(spark):
+    day, schema = datetime(2024, 5, 1), "record_id long, url string, crawled timestamp, status int, headers map<string,string>, body string, response string, page int"
+    records = [(1, "http://a.example/", day, 200, {"etag": "x"}, "b", "r", 1), (2, "http://a.example/", day + timedelta(1), 304, {"etag": "x"}, None, "r", 1)] * 2
+    rows = resolve_revisits(spark.createDataFrame(records, schema)).collect()
+    assert [(r.record_id, r.state, r.response_id, r.body) for r in rows] == [(2, "resolved", 1, "b")] * 2
+    assert resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_page(spark):
     day = datetime(2024, 5, 1, 12)
     url, schema = "HTTP://Example.org:80/a?b=2&a=1#top", "record_id long, url string, crawled timestamp, status int, headers map<string,string>, body string"

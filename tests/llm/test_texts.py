@@ -9,7 +9,7 @@ import pytest
 
 from forkcast.llm.anchors import anchors
 from forkcast.llm.decontamination import benchmark_matches, best_end, uncontaminated
-from forkcast.llm.language import build_model, predicted_languages
+from forkcast.llm.language import build_model, learn_languages, predicted_languages, words
 from forkcast.llm.line_dedup import LineRuns, bound, deduplicated_lines, within
 from forkcast.llm.repeated_text import without_repeats
 
@@ -144,6 +144,16 @@ def test_unseen_words_fall_back_to_shorter_pieces():
     assert model.predict("the the house")[0] == "en"
     assert model.predict("hausen")[0] == "de"
     assert model.predict("12 !")[0] == "und" and model.predict(None) == ("und", 0.0)
+    assert model.predict("① ② ½")[0] == "und" and words("½house² ①") == {"house": 1}
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up words: one language has a single document among thousands.
+    common = [(i, f"alpha beta gamma{i % 50} delta{i % 70} epsilon", "xx") for i in range(3000)]
+    docs = spark.createDataFrame([*common, (9000, "uno dos tres cuatro", "yy")], "doc_id long, text string, lang string")
+    model = learn_languages(docs, max_docs=300, max_words=60)
+    assert model.languages == ["xx", "yy"]
+    assert model.predict("dos tres")[0] == "yy" and model.predict("alpha delta1")[0] == "xx"
 
 
 @pytest.mark.parametrize("name", ["odd_docs", "no_docs"])
