@@ -180,6 +180,9 @@ def known_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     by_piece = met.groupBy("at.row", "at.part").agg(F.collect_list(F.struct("at.first", "last")).alias("spots"), F.collect_set(block).alias("sources"))
     by_piece = stored(by_piece, "pieces-with-shared-anchors", [spots, shared])
     wanted = by_piece.select("row", "part", F.explode("sources").alias("source"))
+    # Most pieces neither repeat nor are repeated; the others are picked once and then joined twice.
+    needed = by_piece.select("row", "part").union(wanted.select("source.*")).distinct()
+    pieces = stored(pieces.join(needed, ["row", "part"], "left_semi"), "pieces-to-compare", [pieces])
     held = pieces.select(F.struct("row", "part").alias("source"), "words")
     blocks = wanted.join(held, "source").groupBy("row", "part").agg(F.collect_list("words").alias("blocks"))
     asked = pieces.join(by_piece, ["row", "part"]).join(blocks, ["row", "part"], "left").select("row", "doc", "part", "words", "spots", "blocks")
