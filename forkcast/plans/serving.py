@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import evaluation, models, recommend
+from forkcast.operators import evaluation, models, openings, recommend
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.models import CUISINE, LOCATION
 from forkcast.plans import training
@@ -296,6 +296,16 @@ def run_recommend_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_cuisines(spark, requests, store, dishes).select(*CUISINE_COLUMNS)
 
 
+def run_audit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps of each request's recommended markets beside the widest and the mean gap it could have had."""
+    store = training.ensure_models(spark, data_dir)
+    dicts, gaps = store.dictionaries(spark), openings.market_gaps(store.feature_table(spark))
+    areas = recommend_locations(spark, read_table(spark, data_dir, "location_requests"), store, ids=("request_id", "cuisine_type"))
+    dishes = read_table(spark, data_dir, "dish_catalog")
+    cuisines = recommend_cuisines(spark, read_table(spark, data_dir, "cuisine_requests"), store, dishes)
+    return openings.audited(areas, gaps, dicts, "location", "cuisine_type").unionByName(openings.audited(cuisines, gaps, dicts, "cuisine", "area"))
+
+
 def run_location_opportunity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five areas for every existing (cuisine, format) concept at default settings."""
     store = training.ensure_models(spark, data_dir)
