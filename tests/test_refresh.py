@@ -9,7 +9,7 @@ from forkcast.operators import features, models, reports
 from forkcast.plans import serving, streams
 from forkcast.plans.refresh import add_delivery, current_master, market_moves
 from forkcast.sources.output import latest_published, publish, write_table
-from forkcast.sources.tables import RESTAURANTS, read_table
+from forkcast.sources.tables import LOCATION_REQUESTS, RESTAURANTS, read_table
 
 from . import golden
 
@@ -42,6 +42,23 @@ def test_streams_read_tables_that_are_folders_and_go_on_where_they_stopped(spark
     assert sum(again.values()) == sum(first.values()) + 1
 
 
+def test_streamed_answers_all_come_from_the_newest_forest(spark, tmp_path):
+    data = str(tmp_path / "data")
+    golden.write_tables(spark, data)
+    asked = spark.createDataFrame([(1, "Chinese", "Cafe", 450.0, "Yes", "No"), (2, "Thai", "Diner", 300.0, "No", "No")], LOCATION_REQUESTS)
+    asked.coalesce(1).write.parquet(f"{data}/location_requests.parquet")
+
+    def rows(answers):
+        return sorted(map(tuple, answers.select(*serving.LOCATION_COLUMNS).collect()), key=repr)
+
+    first = rows(streams.run_recommend_locations_stream(spark, data))
+    assert first and first == rows(serving.run_recommend_locations(spark, data))
+    added = spark.createDataFrame([(golden.RESTAURANT_ROWS[0][0] + 1000, *golden.RESTAURANT_ROWS[0][1:])], RESTAURANTS)
+    added.coalesce(1).write.mode("append").parquet(f"{data}/restaurants.parquet")
+    again = rows(streams.run_recommend_locations_stream(spark, data))
+    assert again != first and again == rows(serving.run_recommend_locations(spark, data))
+
+
 def test_a_failed_write_can_be_repeated_and_is_not_what_readers_find(spark, tmp_path):
     broken = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
     with pytest.raises(Exception, match="made to fail"):
