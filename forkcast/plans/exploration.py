@@ -1,4 +1,4 @@
-"""The exploration notebook as one batch job.
+"""A first look at all tables as one batch job.
 
 Profiles the four tables, checks their keys, computes every descriptive
 report, builds and exports the master table, trains the forests (or reuses
