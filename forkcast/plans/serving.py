@@ -15,8 +15,8 @@ from forkcast.operators import evaluation, models, openings, recommend
 from forkcast.operators.encoding import LabelDictionaries
 from forkcast.operators.models import CUISINE, LOCATION
 from forkcast.plans import training
-from forkcast.session import shared_dir
-from forkcast.sources.output import publish
+from forkcast.session import new_id, shared_dir, work_dir
+from forkcast.sources.output import publish, write_table
 from forkcast.sources.store import MarketStore
 from forkcast.sources.tables import read_table
 
@@ -303,7 +303,11 @@ def run_audit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = recommend_locations(spark, read_table(spark, data_dir, "location_requests"), store, ids=("request_id", "cuisine_type"))
     dishes = read_table(spark, data_dir, "dish_catalog")
     cuisines = recommend_cuisines(spark, read_table(spark, data_dir, "cuisine_requests"), store, dishes)
-    return openings.audited(areas, gaps, dicts, "location", "cuisine_type").unionByName(openings.audited(cuisines, gaps, dicts, "cuisine", "area"))
+    # One after the other, and stored: only one forest is at work, and each scores its requests once.
+    path = work_dir(spark, data_dir, "audit", new_id())
+    write_table(openings.audited(areas, gaps, dicts, "location", "cuisine_type"), f"{path}/location")
+    write_table(openings.audited(cuisines, gaps, dicts, "cuisine", "area"), f"{path}/cuisine")
+    return spark.read.parquet(f"{path}/location", f"{path}/cuisine")
 
 
 def run_location_opportunity_map(spark: SparkSession, data_dir: str) -> DataFrame:
