@@ -136,6 +136,14 @@ def test_duplicate_rows_treat_nulls_as_equal(spark):
     assert (r["n_rows"], r["n_duplicates"]) == (4, 2)
 
 
+def test_duplicate_rows_are_counted_without_moving_their_text(spark, capsys):
+    df = spark.createDataFrame([(None, 5, "a"), (5, None, "a"), (5, None, "a"), (5, 5, ""), (5, 5, None)], "x int, y int, words string")
+    found = profiling.duplicate_rows({"t": df})
+    assert (found.first()["n_rows"], found.first()["n_duplicates"]) == (5, 1)
+    found.explain()
+    assert "hashpartitioning(_digest" in (plan := capsys.readouterr().out) and "hashpartitioning(x" not in plan
+
+
 def test_typed_orders_null_tokens_and_dates(spark):
     rows = [
         (1, 1, 1, "2021-02-28", "NA", "Delivered ", "", 1.0, 0.0, None),
