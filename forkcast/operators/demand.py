@@ -37,14 +37,21 @@ def demand_by_segment(food_orders: DataFrame, restaurants: DataFrame) -> DataFra
     """
     visits = diner_visits(food_orders, restaurants, SEGMENTS)
     subsets = [list(s) for n in range(len(SEGMENTS) + 1) for s in combinations(SEGMENTS, n)]
-    levels = [F.grouping(c).alias(f"_{c}") for c in SEGMENTS]
-    per_diner = visits.groupingSets([[*s, "customer_id"] for s in subsets], *SEGMENTS, "customer_id").agg(
-        *levels, F.sum("n_orders").alias("n_orders"), F.sum("order_value").alias("order_value")
-    )
-    names = F.concat_ws("+", *[F.when(F.col(f"_{c}") == 0, c) for c in SEGMENTS])
-    level = F.when(names == "", "total").otherwise(names).alias("level")
-    return per_diner.groupBy(level, *SEGMENTS).agg(
-        F.sum("n_orders").alias("n_orders"), F.count("customer_id").alias("n_diners"), F.sum("order_value").alias("order_value")
+
+    def group(market: Column, subset: list[str]) -> Column:
+        labels = [(market[c] if c in subset else F.lit(None).cast("string")).alias(c) for c in SEGMENTS]
+        return F.struct(F.lit("+".join(subset) or "total").alias("level"), *labels)
+
+    def groups(subset: list[str]) -> Column:
+        return F.array_distinct(F.transform("markets", lambda market: group(market, subset)))
+
+    markets = visits.groupBy(F.struct(*SEGMENTS).alias("market")).agg(F.sum("n_orders").alias("n_orders"), F.sum("order_value").alias("order_value"))
+    ordered = markets.select(F.explode(F.array(*[group(F.col("market"), s) for s in subsets])).alias("g"), "n_orders", "order_value")
+    # A diner's markets are few, so the groups that the diner counts in are found in one row.
+    diners = visits.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.collect_set(F.struct(*SEGMENTS)).alias("markets"))
+    counted = diners.select(F.explode(F.flatten(F.array(*map(groups, subsets)))).alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("n_diners"))
+    return ordered.unionByName(counted, allowMissingColumns=True).groupBy("g.level", *[f"g.{c}" for c in SEGMENTS]).agg(
+        F.sum("n_orders").alias("n_orders"), F.coalesce(F.sum("n_diners"), F.lit(0)).alias("n_diners"), F.sum("order_value").alias("order_value")
     )
 
 
