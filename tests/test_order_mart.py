@@ -50,3 +50,12 @@ def test_a_table_without_rows_keeps_its_header(spark, tmp_path):
     write_csv(spark.createDataFrame([], RESTAURANTS), str(tmp_path / "restaurants.csv"))
     assert read_table(spark, str(tmp_path), "restaurants").isEmpty()
     assert [r.value for r in spark.read.text(str(tmp_path / "restaurants.csv")).collect()] == [",".join(RESTAURANTS.names)]
+
+
+def test_a_large_partition_fills_several_files(spark, tmp_path):
+    path = str(tmp_path / "diners.csv")
+    write_csv(spark.range(7).select(F.col("id").alias("customer_id"), F.lit(30).alias("age"), F.lit(True).alias("is_premium_user")).coalesce(1), path, rows_per_file=3)
+    files = [file.read_text().splitlines() for file in sorted((tmp_path / "diners.csv").glob("part-*"))]
+    assert [len(lines) for lines in files] == [4, 4, 2]
+    assert {lines[0] for lines in files} == {"customer_id,age,is_premium_user"}
+    assert sorted(r.customer_id for r in read_table(spark, str(tmp_path), "diners").collect()) == list(range(7))
