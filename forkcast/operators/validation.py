@@ -13,13 +13,15 @@ Reasons:
   null included.
 * ``missing_training_field``: restaurants lacking a field the forests need.
 
-Each table is scanned once: the offending key sets are found on distinct keys
-(small shuffles), joined back to the rows as flags, and every flagged row is
-emitted once per reason.
+The faulty keys are found first, on key columns alone.  Once they are stored, Spark
+knows how few they are and can flag whole rows without shuffling them; every flagged
+row is emitted once per reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,19 +34,25 @@ TRAINING_FIELDS = ("cuisine_type", "restaurant_type", "avg_price_for_two", "has_
 ROW_KEYS = {"restaurants": "restaurant_id", "diners": "customer_id", "food_orders": "order_id", "reviews": "order_id"}
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values that occur more than once."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+def faulty_keys(parent: DataFrame, key: str, *children: DataFrame) -> DataFrame:
+    """(key, copies): non-null key values that ``parent`` has more than once, or that only ``children`` have (no copies)."""
+    keys = parent.select(key, F.lit(1).alias("copies"))
+    for child in children:
+        keys = keys.unionByName(child.select(key, F.lit(0).alias("copies")))
+    return keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 1)
 
 
-def unknown_keys(child_keys: DataFrame, parent: DataFrame, parent_key: str, key: str) -> DataFrame:
-    """Distinct non-null child key values that no parent row carries."""
-    parents = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return child_keys.where(F.col(key).isNotNull()).distinct().join(parents, key, "left_anti")
+def all_faulty_keys(restaurants: DataFrame, diners: DataFrame, food_orders: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+    """The faulty keys of each table that others refer to."""
+    return {
+        "restaurants": faulty_keys(restaurants, "restaurant_id", food_orders, reviews),
+        "diners": faulty_keys(diners, "customer_id", food_orders),
+        "food_orders": faulty_keys(food_orders, "order_id", reviews),
+    }
 
 
-def _flag(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.join(keys.withColumn(flag, F.lit(True)), key, "left")
+def _flag(df: DataFrame, keys: DataFrame, key: str, copies: str) -> DataFrame:
+    return df.join(keys.withColumnRenamed("copies", copies), key, "left")
 
 
 def _emit(df: DataFrame, columns: list[str], reasons: list[F.Column]) -> DataFrame:
@@ -57,40 +65,41 @@ def _when(cond: F.Column, reason: str) -> F.Column:
 
 
 def offending_rows(
-    restaurants: DataFrame, diners: DataFrame, food_orders: DataFrame, reviews: DataFrame
+    restaurants: DataFrame, diners: DataFrame, food_orders: DataFrame, reviews: DataFrame, keys: Mapping[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
-    """Per table: its offending rows, whole, with a ``reason`` column (one row per reason)."""
-    bad_restaurants = unknown_keys(
-        food_orders.select("restaurant_id").unionByName(reviews.select("restaurant_id")), restaurants, "restaurant_id", "restaurant_id"
-    )
+    """Per table: its offending rows, whole, with a ``reason`` column (one row per reason).
+
+    ``keys`` are the stored :func:`all_faulty_keys` of the tables; without them they are found on the way.
+    """
+    keys = keys or all_faulty_keys(restaurants, diners, food_orders, reviews)
 
-    r = _flag(restaurants, repeated_keys(restaurants, "restaurant_id"), "restaurant_id", "_rep")
+    r = _flag(restaurants, keys["restaurants"], "restaurant_id", "_restaurants")
     missing = F.lit(False)
     for c in TRAINING_FIELDS:
         missing = missing | F.col(c).isNull()
-    out_r = _emit(r, restaurants.columns, [_when(F.col("_rep"), "repeated_key"), _when(missing, "missing_training_field")])
+    out_r = _emit(r, restaurants.columns, [_when(F.col("_restaurants") > 1, "repeated_key"), _when(missing, "missing_training_field")])
 
-    d = _flag(diners, repeated_keys(diners, "customer_id"), "customer_id", "_rep")
-    out_d = _emit(d, diners.columns, [_when(F.col("_rep"), "repeated_key")])
+    d = _flag(diners, keys["diners"], "customer_id", "_diners")
+    out_d = _emit(d, diners.columns, [_when(F.col("_diners") > 1, "repeated_key")])
 
-    o = _flag(food_orders, repeated_keys(food_orders, "order_id"), "order_id", "_rep")
-    o = _flag(o, unknown_keys(food_orders.select("customer_id"), diners, "customer_id", "customer_id"), "customer_id", "_badc")
-    o = _flag(o, bad_restaurants, "restaurant_id", "_badr")
+    o = _flag(food_orders, keys["food_orders"], "order_id", "_orders")
+    o = _flag(o, keys["diners"], "customer_id", "_diners")
+    o = _flag(o, keys["restaurants"], "restaurant_id", "_restaurants")
     out_o = _emit(
         o,
         food_orders.columns,
         [
-            _when(F.col("_rep"), "repeated_key"),
-            _when(F.col("_badc"), "unknown_customer"),
+            _when(F.col("_orders") > 1, "repeated_key"),
+            _when(F.col("_diners") == 0, "unknown_customer"),
             _when(F.col("restaurant_id").isNull(), "missing_restaurant"),
-            _when(F.col("_badr"), "unknown_restaurant"),
+            _when(F.col("_restaurants") == 0, "unknown_restaurant"),
             _when(~F.coalesce(is_date_text(F.col("order_date")), F.lit(False)), "bad_date"),
         ],
     )
 
-    v = _flag(reviews, bad_restaurants, "restaurant_id", "_badr")
-    v = _flag(v, unknown_keys(reviews.select("order_id"), food_orders, "order_id", "order_id"), "order_id", "_bado")
-    out_v = _emit(v, reviews.columns, [_when(F.col("_badr"), "unknown_restaurant"), _when(F.col("_bado"), "unknown_order")])
+    v = _flag(reviews, keys["restaurants"], "restaurant_id", "_restaurants")
+    v = _flag(v, keys["food_orders"], "order_id", "_orders")
+    out_v = _emit(v, reviews.columns, [_when(F.col("_restaurants") == 0, "unknown_restaurant"), _when(F.col("_orders") == 0, "unknown_order")])
 
     return {"restaurants": out_r, "diners": out_d, "food_orders": out_o, "reviews": out_v}
 

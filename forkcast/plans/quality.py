@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.operators.validation import offending_rows, validation_summary
-from forkcast.session import work_dir
+from forkcast.operators.validation import all_faulty_keys, offending_rows, validation_summary
+from forkcast.session import new_id, work_dir
 from forkcast.sources.output import write_table
 from forkcast.sources.tables import load_sources
 
@@ -17,8 +17,13 @@ def validate_sources(spark: SparkSession, data_dir: str, quarantine_dir: str) ->
     written quarantine, so the key checks run once.
     """
     src = load_sources(spark, data_dir)
-    written = {}
-    for name, rows in offending_rows(src.restaurants, src.diners, src.food_orders, src.reviews).items():
+    tables = (src.restaurants, src.diners, src.food_orders, src.reviews)
+    keys, written = {}, {}
+    folder = work_dir(spark, data_dir, "faulty-keys", new_id())
+    for name, found in all_faulty_keys(*tables).items():
+        write_table(found, f"{folder}/{name}")
+        keys[name] = spark.read.schema(found.schema).parquet(f"{folder}/{name}")
+    for name, rows in offending_rows(*tables, keys).items():
         path = f"{quarantine_dir}/{name}"
         write_table(rows, path, partition_by=["reason"])
         written[name] = spark.read.schema(rows.schema).parquet(path)

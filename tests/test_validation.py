@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forkcast.operators.validation import offending_rows, validation_summary
+from forkcast.operators.validation import all_faulty_keys, offending_rows, validation_summary
 
 from . import golden
 
@@ -37,6 +37,19 @@ def test_every_reason_is_found(spark):
     }
 
 
+def test_rows_stay_in_place_once_faulty_keys_are_stored(spark, tmp_path, capsys):
+    tables, keys = golden.tables(spark), {}
+    for name, found in all_faulty_keys(*tables).items():
+        found.write.parquet(str(tmp_path / name))
+        keys[name] = spark.read.parquet(str(tmp_path / name))
+    expected = offending_rows(*tables)
+    for name, rows in offending_rows(*tables, keys).items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, expected[name].collect()))
+        capsys.readouterr()
+        rows.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_quarantine_is_written_per_table_and_reason(spark, tmp_path):
     from forkcast.plans.quality import validate_sources
 
