@@ -21,6 +21,9 @@ SEGMENTS = ("city", "area", "cuisine_type")
 # Prices whose ratio is below this share a bucket.
 PRICE_STEP = 1.25
 
+# Orders, about, whose diners are summed up in one task.
+ORDERS_PER_PARTITION = 500_000
+
 
 def diner_visits(food_orders: DataFrame, restaurants: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Delivered orders and their value per restaurant and diner, with restaurant ``columns``."""
@@ -124,12 +127,18 @@ def closest_competitors(food_orders: DataFrame, restaurants: DataFrame, k: int =
 
 
 def area_diner_profile(food_orders: DataFrame, restaurants: DataFrame, diners: DataFrame) -> DataFrame:
-    """(area, n_diners, median_age, pct_premium, pct_returning) over diners with a delivered order in the area."""
-    delivered = delivered_orders(food_orders).where(F.col("customer_id").isNotNull())
+    """(area, n_diners, median_age, pct_premium, pct_returning) over diners with a delivered order in the area.
+
+    A diner's orders meet in one partition.  The number of partitions follows the number
+    of orders, so a task needs no more memory when there are more orders.
+    """
+    least = int(food_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least, math.ceil(food_orders.count() / ORDERS_PER_PARTITION))
+    delivered = delivered_orders(food_orders).where(F.col("customer_id").isNotNull()).select("restaurant_id", "customer_id", "order_id")
+    visits = delivered.join(restaurants.select("restaurant_id", "area"), "restaurant_id").where(F.col("area").isNotNull())
     # A diner returns if two order ids differ, so the smallest and largest are enough.
-    ends = delivered.groupBy("restaurant_id", "customer_id").agg(F.min("order_id").alias("first"), F.max("order_id").alias("last"))
-    visits = ends.join(restaurants.select("restaurant_id", "area"), "restaurant_id").where(F.col("area").isNotNull())
-    guests = visits.groupBy("area", "customer_id").agg((F.min("first") < F.max("last")).alias("returns"))
+    guests = visits.select("customer_id", "area", "order_id").repartition(parts, "customer_id").groupBy("customer_id", "area")
+    guests = guests.agg((F.min("order_id") < F.max("order_id")).alias("returns"))
     return guests.join(diners, "customer_id").groupBy("area").agg(
         F.count(F.lit(1)).alias("n_diners"),
         F.median("age").alias("median_age"),
