@@ -171,6 +171,13 @@ def test_equal_vectors_rank_by_id(spark):
     assert by_query == {0: [1, 2, 3, 4, 5], 50: [0, 1, 2, 3, 4], 100: [0, 1, 2, 3, 4]}
 
 
+def test_centroids_are_fitted_away_from_the_driver(spark, sf001, monkeypatch):
+    fit, here = neighbours.balanced_centroids, []
+    monkeypatch.setattr(neighbours, "balanced_centroids", lambda *given: here.append(1) or fit(*given))
+    assert nearest_vectors(spark.read.parquet(f"{sf001}/embeddings.parquet"), F.col("vec_id") % 50 == 0).count()
+    assert not here
+
+
 def test_short_lists_still_give_all_neighbours(spark, sf001, monkeypatch):
     monkeypatch.setattr(neighbours, "_lists_to_search", lambda *_: 1)
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").filter("vec_id < 20")
