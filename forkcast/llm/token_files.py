@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ CHARS = 1 << 20  # texts of so many characters are encoded together, about
 WORDS = 4096  # different words that the tokenizer gets at once
 KNOWN_WORDS = 1 << 18  # bounds a worker's memory; the known words then start anew
 # Byte-level tokenizers split before a space that stands between other characters,
-# but treat runs of white space as one piece.
-_SPACE_RUN = re.compile(r"\s \s| $")
+# but treat runs of white space as one piece.  The pattern begins with the space, which
+# is found much faster than any white space.
+_SPACE_RUN = re.compile(r" (?:\s(?<=\s \s)|$)")
 _SCHEMA = "part int, segment int, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
@@ -92,16 +94,21 @@ class WordEncoder:
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
-        wholes, words, counts = [], [], []
+        wholes, rests = [], []
         for text in texts:
-            first, *rest = text.split(" ") if self.by_word and not _SPACE_RUN.search(text) else [text]
+            first, _, rest = text.partition(" ") if self.by_word and not _SPACE_RUN.search(text) else (text, "", "")
             wholes.append(first)
-            words += rest
-            counts.append(len(rest))
+            rests.append(rest or None)
+        words = pc.split_pattern(pa.array(rests, pa.string()), " ")
+        counts = words.value_lengths().fill_null(0).to_numpy()
+        # Only the different words become Python strings.
+        coded = words.flatten().dictionary_encode()
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
         before = len(self.numbers)
-        codes = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, different), np.int64, len(different))
+        codes = numbers[coded.indices.to_numpy()]
         new = list(islice(self.numbers, before, None))
         self.known = _joined([self.known, *(self._words(new[at : at + WORDS]) for at in range(0, len(new), WORDS))])
         table, sizes = _joined([self.known, self._encoded(wholes)])

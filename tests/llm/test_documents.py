@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -126,6 +128,23 @@ def test_words_encode_like_whole_texts(tokenizer_file):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
+def test_repeated_words_are_looked_up_once(tokenizer_file):
+    asked = []
+
+    class Asked(defaultdict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    encoder, whole = WordEncoder(definition), Tokenizer.from_str(definition)
+    encoder.numbers = Asked(count().__next__)
+    texts = ["one two two three", "four two three", "five"]
+    assert [ids.tolist() for ids in encoder.ids(texts)] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(asked) == ["three", "two"]
+
+
 def test_token_files_of_odd_documents(odd_docs, no_docs, tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
     rows = sorted(token_file_index(odd_docs, tokenizer_file).collect(), key=lambda r: r.start)
